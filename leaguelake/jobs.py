@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelake.operators import history, matchdays, matches, quality, reconcile, scorers, staged
+from leaguelake.operators import (crawl, grids, history, matchdays, matches, quality, reconcile,
+                                  scorers, staged)
 from leaguelake.sources.tables import read_table
 
 
@@ -157,3 +158,111 @@ def season_coverage(spark, data_dir):
                                    _t(spark, data_dir, "staged_results"),
                                    _t(spark, data_dir, "staged_positions"),
                                    _t(spark, data_dir, "staged_scorers"))
+
+
+# ---- captured grids ------------------------------------------------------------------------
+
+def _grids(spark, data_dir):
+    return _t(spark, data_dir, "raw_grids")
+
+
+def normalise_standings(spark, data_dir):
+    return grids.normalise_standings(_grids(spark, data_dir))
+
+
+def normalise_results(spark, data_dir):
+    return grids.normalise_results(_grids(spark, data_dir))
+
+
+def normalise_positions(spark, data_dir):
+    return grids.normalise_positions(_grids(spark, data_dir))
+
+
+def normalise_scorers(spark, data_dir):
+    return grids.normalise_scorers(_grids(spark, data_dir))
+
+
+def embedded_match_results(spark, data_dir):
+    return grids.embedded_match_results(_grids(spark, data_dir))
+
+
+def union_match_results(spark, data_dir):
+    return grids.union_match_results(_grids(spark, data_dir))
+
+
+def standings_layout_choice(spark, data_dir):
+    return grids.standings_layout_choice(_grids(spark, data_dir))
+
+
+def scorers_layout_choice(spark, data_dir):
+    return grids.scorers_layout_choice(_grids(spark, data_dir))
+
+
+def infer_column_types(spark, data_dir):
+    return grids.infer_column_types(_grids(spark, data_dir))
+
+
+def grid_reject_report(spark, data_dir):
+    return grids.grid_reject_report(_grids(spark, data_dir))
+
+
+def score_default_report(spark, data_dir):
+    return grids.score_default_report(_grids(spark, data_dir))
+
+
+def dedupe_raw_grids(spark, data_dir):
+    return grids.dedupe_raw_grids(_grids(spark, data_dir))
+
+
+# ---- crawled pages -------------------------------------------------------------------------
+
+def _pages(spark, data_dir):
+    return _t(spark, data_dir, "crawl_pages")
+
+
+def page_fetch_report(spark, data_dir):
+    return crawl.page_fetch_report(_pages(spark, data_dir))
+
+
+def latest_fetch_per_url(spark, data_dir):
+    return crawl.latest_fetch_per_url(_pages(spark, data_dir))
+
+
+def page_content_changes(spark, data_dir):
+    return crawl.page_content_changes(_pages(spark, data_dir))
+
+
+def season_label_from_url(spark, data_dir):
+    return crawl.season_label_from_url(_pages(spark, data_dir))
+
+
+def index_season_links(spark, data_dir):
+    return crawl.index_season_links(_pages(spark, data_dir))
+
+
+def follow_season_links(spark, data_dir):
+    return crawl.follow_season_links(_pages(spark, data_dir))
+
+
+def missing_season_pages(spark, data_dir):
+    return crawl.missing_season_pages(_pages(spark, data_dir))
+
+
+def html_table_inventory(spark, data_dir):
+    return crawl.html_table_inventory(_pages(spark, data_dir))
+
+
+def html_table_grids(spark, data_dir):
+    return crawl.html_table_grids(_pages(spark, data_dir))
+
+
+def classify_tables(spark, data_dir):
+    return crawl.classify_tables(_pages(spark, data_dir))
+
+
+def pick_tables_per_kind(spark, data_dir):
+    return crawl.pick_tables_per_kind(_pages(spark, data_dir))
+
+
+def extract_season_tables(spark, data_dir):
+    return crawl.extract_season_tables(_pages(spark, data_dir))
