@@ -266,3 +266,65 @@ def pick_tables_per_kind(spark, data_dir):
 
 def extract_season_tables(spark, data_dir):
     return crawl.extract_season_tables(_pages(spark, data_dir))
+
+
+# ---- writing jobs ------------------------------------------------------------------------
+
+def _load(spark, data_dir, staged_name, table):
+    import uuid
+
+    from leaguelake.plans import warehouse
+    from leaguelake.session import fresh_dir
+
+    root = fresh_dir(spark, "warehouse")
+    name = warehouse.load_table(spark, _t(spark, data_dir, staged_name),
+                                f"league_{uuid.uuid4().hex[:10]}", root, table)
+    return spark.table(name)
+
+
+def load_standings_table(spark, data_dir):
+    return _load(spark, data_dir, "staged_standings", "historical_classification")
+
+
+def load_results_table(spark, data_dir):
+    return _load(spark, data_dir, "staged_results", "results")
+
+
+def load_positions_table(spark, data_dir):
+    return _load(spark, data_dir, "staged_positions", "historical_positions")
+
+
+def load_scorers_table(spark, data_dir):
+    return _load(spark, data_dir, "staged_scorers", "scorers")
+
+
+def upsert_standings(spark, data_dir):
+    from leaguelake.plans import warehouse
+    from leaguelake.session import fresh_dir
+
+    return warehouse.upsert_standings_table(spark, _t(spark, data_dir, "staged_standings"),
+                                            fresh_dir(spark, "standings"))
+
+
+def rewrite_season_partition(spark, data_dir, season: str | None = None):
+    """Store all grids, then rewrite one season (by default the latest label) twice."""
+    from pyspark.sql import functions as F
+
+    from leaguelake.plans import raw_store
+    from leaguelake.session import fresh_dir
+
+    g = _grids(spark, data_dir)
+    store = raw_store.create_store(spark, fresh_dir(spark, "raw-store"))
+    raw_store.write_store(spark, g, store)
+    if season is None:
+        season = g.agg(F.max("season")).first()[0]
+    for _ in range(2):
+        raw_store.rewrite_season(spark, g, store, season)
+    return raw_store.store_contents(spark, store)
+
+
+def build_league_warehouse(spark, data_dir):
+    from leaguelake.plans import build
+    from leaguelake.session import fresh_dir
+
+    return build.build_league_warehouse(spark, _pages(spark, data_dir), fresh_dir(spark, "build"))

@@ -146,3 +146,17 @@ def _current_version(spark: SparkSession, path: str) -> str | None:
     except Exception:  # no pointer yet: the table is empty
         return None
     return rows[0][0] if rows else None
+
+
+def typed_files(df: DataFrame, path: str) -> None:
+    """Write a curated table as Parquet in its declared column order and types."""
+    df.write.mode("overwrite").parquet(path)
+
+
+UPSERT_STANDINGS_SQL = """
+SELECT competition, division_group, season, team, position, pts, pl, w, d, l, f, a, written_at
+FROM (SELECT *, row_number() OVER (PARTITION BY competition, division_group, season, team
+                                   ORDER BY written_at DESC, file_name DESC, position DESC) AS rn
+      FROM staged_standings WHERE team IS NOT NULL)
+WHERE rn = 1
+"""
