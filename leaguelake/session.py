@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     # of HTML never dominates a Python worker's memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
