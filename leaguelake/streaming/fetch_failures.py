@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from leaguelake.sources.tables import CRAWL_PAGES
 
-HOUR = F.expr("INTERVAL 1 HOUR")
-
-
 def host_of(url_col: str):
     """The URL's authority without scheme, lower-cased."""
     return F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1))
@@ -71,9 +68,9 @@ def run(spark: SparkSession, landing: str, state: str, checkpoint: str,
             all_counts = totals(spark, state)
             old_mark = (prior - _delta(delay_hours)) if prior is not None else None
             new_mark = new_max - _delta(delay_hours)
-            final = all_counts.where(F.col("window_start") + HOUR <= F.lit(new_mark))
+            final = all_counts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(new_mark))
             if old_mark is not None:
-                final = final.where(F.col("window_start") + HOUR > F.lit(old_mark))
+                final = final.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(old_mark))
             final.write.mode("overwrite").parquet(f"{state}/final/batch_id={batch_id}")
 
     stream = (spark.readStream.schema(CRAWL_PAGES)
