@@ -328,3 +328,35 @@ def build_league_warehouse(spark, data_dir):
     from leaguelake.session import fresh_dir
 
     return build.build_league_warehouse(spark, _pages(spark, data_dir), fresh_dir(spark, "build"))
+
+
+# ---- ratings and models --------------------------------------------------------------------
+
+def massey_ratings(spark, data_dir):
+    from leaguelake.operators import ratings
+    return ratings.massey_ratings(_t(spark, data_dir, "staged_results"))
+
+
+def elo_ratings(spark, data_dir):
+    from leaguelake.operators import ratings
+    return ratings.elo_ratings(_t(spark, data_dir, "staged_results"))
+
+
+def win_graph_rank(spark, data_dir):
+    from leaguelake.operators import ratings
+    return ratings.win_graph_rank(_t(spark, data_dir, "staged_results"))
+
+
+def match_outcome_model(spark, data_dir):
+    from leaguelake.operators import models
+    return models.match_outcome_model(_t(spark, data_dir, "staged_results"))
+
+
+def final_position_forecast(spark, data_dir):
+    from leaguelake.operators import models
+    return models.final_position_forecast(_t(spark, data_dir, "staged_positions"))
+
+
+def table_kind_classifier(spark, data_dir):
+    from leaguelake.operators import models
+    return models.table_kind_classifier(_grids(spark, data_dir))
