@@ -103,7 +103,7 @@ def missing_season_pages(pages: DataFrame) -> DataFrame:
 
 def parse_tables(pages: DataFrame) -> DataFrame:
     """Every HTML table of the given fetches, with probes and grid (one Python pass)."""
-    return pages.select("page_id", "html").mapInArrow(H.tables_batches, H.TABLES_SCHEMA)
+    return pages.select("page_id", "url", "html").mapInArrow(H.tables_batches, H.TABLES_SCHEMA)
 
 
 def html_table_inventory(pages: DataFrame) -> DataFrame:
@@ -172,8 +172,7 @@ def season_pages(pages: DataFrame) -> DataFrame:
 
 def extract_season_tables(pages: DataFrame) -> DataFrame:
     """Standings, results, positions and scorers tables of every season page."""
-    season = season_pages(pages)
-    tables = parse_tables(season).join(season.select("page_id", "url"), "page_id")
+    tables = parse_tables(season_pages(pages))
     kept = pick_per_kind(tables.drop("page_id"), "url")
     return kept.select("url", season_label("url").alias("season"), "kind",
                        "table_idx", "header", "body")

@@ -33,7 +33,7 @@ def parse_fetches(pages: DataFrame) -> DataFrame:
              .groupBy("page_id").agg(F.sort_array(F.collect_list(F.struct("link_no", "target")))
                                      .alias("l"))
              .select("page_id", F.col("l.target").alias("targets")))
-    tables = crawl.pick_per_kind(crawl.parse_tables(ok), "page_id") \
+    tables = crawl.pick_per_kind(crawl.parse_tables(ok).drop("url"), "page_id") \
         .groupBy("page_id").agg(F.collect_list(F.struct("kind", "table_idx", "header", "body"))
                                 .alias("tables"))
     base = ok.select("page_id", "url", "fetched_at")
