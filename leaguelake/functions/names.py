@@ -30,16 +30,16 @@ def canonical_team(c) -> Column:
     removed, NBSP becomes a space, white-space runs collapse to one space and
     the result is trimmed. Case and accents are kept. Empty results are NULL.
     """
-    s = F.regexp_replace(_col(c), NBSP, " ")
+    s = F.translate(_col(c), NBSP, " ")
     s = F.regexp_replace(s, r"\[[^\]]*\]", "")
     s = F.regexp_replace(s, r" \((?:C|D)\)", "")
     s = F.trim(F.regexp_replace(s, r"\s+", " "))
-    return F.when(s != "", s)
+    return F.nullif(s, F.lit(""))
 
 
 def player_key(c) -> Column:
     """Case-insensitive player key: NBSP as space, trimmed, lower-cased."""
-    s = F.regexp_replace(_col(c), NBSP, " ")
+    s = F.translate(_col(c), NBSP, " ")
     s = F.regexp_replace(s, r"^\s+|\s+$", "")
     return F.lower(s)
 

@@ -29,12 +29,15 @@ def dedupe_match_results(results: DataFrame) -> DataFrame:
             .select(*LEAGUE, "season",
                     canonical_team("local").alias("local"),
                     canonical_team("away").alias("away"),
-                    "result", "local_goals", "away_goals", "file_name", "written_at")
-            .where(F.col("local").isNotNull() & F.col("away").isNotNull()))
+                    "result", "local_goals", "away_goals", "file_name", "written_at"))
     best = F.max_by(F.struct("result", "local_goals", "away_goals", "file_name"),
                     F.struct("written_at", "file_name", "result"))
+    # Rows without a name form groups of their own; dropping those groups after
+    # the aggregation keeps the expensive name expression out of a pushed-down
+    # filter, where it would be evaluated a second and third time.
     return (rows.groupBy(*MATCH_KEY)
             .agg(best.alias("w"), F.count(F.lit(1)).alias("copies"))
+            .where(F.col("local").isNotNull() & F.col("away").isNotNull())
             .select(*MATCH_KEY, "w.result", "w.local_goals", "w.away_goals", "w.file_name",
                     "copies"))
 
@@ -50,12 +53,12 @@ def latest_standings(standings: DataFrame) -> DataFrame:
     """
     rows = (standings
             .select(*LEAGUE, "season", canonical_team("team").alias("team"), *STANDINGS_VALUES,
-                    "file_name", "written_at")
-            .where(F.col("team").isNotNull()))
+                    "file_name", "written_at"))
     best = F.max_by(F.struct(*STANDINGS_VALUES),
                     F.struct("written_at", "file_name", (-F.col("position")).alias("neg_pos")))
     return (rows.groupBy(*LEAGUE, "season", "team")
             .agg(best.alias("s"))
+            .where(F.col("team").isNotNull())
             .select(*LEAGUE, "season", "team", *[f"s.{c}" for c in STANDINGS_VALUES]))
 
 
@@ -66,12 +69,12 @@ def clean_positions(positions: DataFrame) -> DataFrame:
     one team and matchday keep the smallest position.
     """
     return (positions
+            .where(F.col("position") >= 1)
             .select(*LEAGUE, "season", canonical_team("team").alias("team"), "fixture",
                     "position")
-            .where(F.col("team").isNotNull() & (F.col("team") != BANNER_TEAM)
-                   & (F.col("position") >= 1))
             .groupBy(*LEAGUE, "season", "team", "fixture")
-            .agg(F.min("position").alias("position")))
+            .agg(F.min("position").alias("position"))
+            .where(F.col("team").isNotNull() & (F.col("team") != BANNER_TEAM)))
 
 
 def scorers_by_player(scorers: DataFrame) -> DataFrame:
