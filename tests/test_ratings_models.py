@@ -44,7 +44,7 @@ def test_win_graph_small_graph(spark):
     out = ratings._win_rank(0.85)(pdf)
     score = dict(zip(out.team, out.score))
     n, d = 3, 0.85
-    # power iteration as the reference answer
+    # plain power iteration gives the expected scores
     x = np.full(n, 1 / n)
     p = {"A": {}, "B": {"A": 1.0}, "C": {"B": 1.0}}
     names = ["A", "B", "C"]
