@@ -7,6 +7,7 @@ import pytest
 
 from helpers import assert_same_rows, duck
 from leaguelake import jobs
+from leaguelake.functions.names import sql_player_key
 from leaguelake.operators import history, matchdays, matches, quality, reconcile, scorers, staged
 
 CASES = {
@@ -48,3 +49,29 @@ def test_matches_duckdb_statement(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approximate_jobs_within_bounds(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    con = duck(data_dir)
+    player_key_sql = sql_player_key("player")
+    exact = {(r[0], r[1]): r[2] for r in con.execute(
+        f"SELECT competition, division_group, count(DISTINCT {player_key_sql}) "
+        "FROM staged_scorers WHERE player IS NOT NULL GROUP BY ALL").fetchall()}
+    for r in jobs.approx_distinct_players(spark, data_dir).collect():
+        want = exact[(r.competition, r.division_group)]
+        assert abs(r.players - want) <= 0.05 * want
+    goals = {}
+    for comp, grp, g in con.execute(
+            f"SELECT competition, division_group, local_goals + away_goals "
+            f"FROM ({staged.sql_dedupe_matches()})").fetchall():
+        goals.setdefault((comp, grp), []).append(g)
+    for r in jobs.approx_goal_quantiles(spark, data_dir).collect():
+        values = sorted(goals[(r.competition, r.division_group)])
+        n = len(values)
+        assert r.matches == n
+        for q, got in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            lo = max(1, int((q - 0.01) * n))
+            hi = min(n, int(-(-(q + 0.01) * n // 1)))
+            assert got in values[lo - 1:hi], (q, got)
