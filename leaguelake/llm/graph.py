@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Up to this many links, a round is one small task and needs no shuffle.
+ONE_TASK_LINKS = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, root) for every id in ``links`` (a, b) but the roots themselves; ``root`` is
@@ -20,13 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.filter("a > b").distinct().checkpoint()
     seen = None
     while True:
-        sign = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        sign = links.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if sign == seen:
             return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
         seen = sign
-        lowest = links.groupBy(F.col("b").alias("of")).agg(F.first("b").alias("low")).unionByName(
-            links.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("low"))).groupBy("of").agg(F.min("low").alias("low"))
-        large = links.join(lowest, links["b"] == lowest["of"]).select("a", F.col("low").alias("b")).distinct()
+        if sign["n"] <= ONE_TASK_LINKS:
+            links = links.coalesce(1)
+        lowest = links.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("low"))
+        large = links.join(lowest, links["b"] == lowest["of"], "left").select("a", F.coalesce("low", "b").alias("b")).distinct()
         lowest = large.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("low"))
-        small = large.join(lowest, large["a"] == lowest["of"]).select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = small.filter("a > b").union(lowest.select("of", "low")).distinct().checkpoint()
+        small = large.join(lowest, large["a"] == lowest["of"]).select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        links = small.filter("a > b").distinct().checkpoint()

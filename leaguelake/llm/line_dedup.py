@@ -26,6 +26,8 @@ BANDS = 8
 ROWS = 4
 #: Lines of a bucket that are compared with one line in one row.
 BLOCK = 256
+#: Components that a line is linked to in one round; further ones follow in the next.
+MOST_LINKS = 16
 
 
 def _grams(line: Column) -> Column:
@@ -66,18 +68,20 @@ def _links_to_ends(buckets: DataFrame, grams: DataFrame) -> DataFrame:
 
 
 def _links_between(buckets: DataFrame, grams: DataFrame, roots: DataFrame) -> DataFrame:
-    """For buckets whose lines are still in several components: from each line, one
-    verified link to a component of smaller root, if there is any in a block of the bucket."""
+    """For buckets whose lines are still in several components: verified links (a, b) from
+    each line to the components of smaller root in each block of the bucket. A line gets
+    MOST_LINKS of them at once; ``cut`` says that it has more."""
     own = buckets.join(roots.withColumnRenamed("id", "hash"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     of = Window.partitionBy("bucket")
     mixed = own.withColumn("low", F.min("root").over(of)).withColumn("high", F.max("root").over(of)).filter("low < high")
     mixed = mixed.select("bucket", "hash", "root", "low", "lines").join(grams, "hash")
     blocks = mixed.groupBy("bucket", F.pmod(F.xxhash64("hash"), F.ceil(F.col("lines") / BLOCK)).alias("block")).agg(
         F.collect_list(F.struct("hash", "root", "grams")).alias("others"))
-    found = mixed.filter("root > low").join(blocks, "bucket").select("hash", F.array_min(F.transform(
+    found = mixed.filter("root > low").join(blocks, "bucket").select("hash", F.array_distinct(F.transform(
         F.filter("others", lambda x: (x["root"] < F.col("root")) & _similar(x["grams"], F.col("grams"))),
-        lambda x: x["hash"])).alias("b"))
-    return found.filter("b IS NOT NULL").select(F.col("hash").alias("a"), "b").distinct()
+        lambda x: x["root"])).alias("to"))
+    links = found.select(F.col("hash").alias("a"), F.explode(F.slice("to", 1, MOST_LINKS)).alias("b"), (F.size("to") > MOST_LINKS).alias("cut"))
+    return links.groupBy("a", "b").agg(F.max("cut").alias("cut"))
 
 
 def near_line_components(lines: DataFrame, folder: str) -> DataFrame:
@@ -93,16 +97,17 @@ def near_line_components(lines: DataFrame, folder: str) -> DataFrame:
     of = Window.partitionBy("bucket")
     shared = _bands(distinct).select("hash", "bucket", F.min("hash").over(of).alias("first"), F.max("hash").over(of).alias("last"), F.count("*").over(of).alias("lines")).filter("lines > 1")
     members = shared.groupBy("hash").agg(F.collect_list(F.struct("bucket", "first", "last", "lines")).alias("buckets"))
-    members.join(distinct, "hash").select("hash", "buckets", F.array_distinct(F.transform(_grams(F.col("line")), lambda run: F.xxhash64(run))).alias("grams")).write.parquet(f"{folder}/shared_buckets")
+    members.join(distinct, "hash").select("hash", "buckets", F.array_distinct(F.transform(_grams(F.col("line")), lambda run: F.hash(run))).alias("grams")).write.parquet(f"{folder}/shared_buckets")
     stored = spark.read.parquet(f"{folder}/shared_buckets")
     buckets, grams = stored.select("hash", F.inline("buckets")), stored.select("hash", "grams")
-    links = _links_to_ends(buckets, grams).checkpoint()
+    roots = connected_components(_links_to_ends(buckets, grams))
     while True:
-        roots = connected_components(links)
         more = _links_between(buckets, grams, roots).checkpoint()
         if more.isEmpty():
             return roots
-        links = roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more)
+        roots = connected_components(roots.toDF("a", "b").union(more.select("a", "b")))
+        if more.filter("cut").isEmpty():
+            return roots
 
 
 def first_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
