@@ -9,11 +9,14 @@ the tables, so a rerun over the same files adds nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaguelake.functions.names import LEAGUE
+from leaguelake.session import path_exists
 
 # Warehouse tables: name -> ordered (column, SQL type). The league columns
 # lead, followed by the columns of the published league tables.
@@ -102,13 +105,13 @@ def merge_standings(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     value_cols = ["position", "pts", "pl", "w", "d", "l", "f", "a", "written_at"]
     key = LEAGUE + ["season", "team"]
     upd = updates.where(F.col("team").isNotNull()).select(*key, *value_cols,
-                                                           F.col("file_name").alias("_file"))
+                                                           "file_name")
     rows = upd
     if current is not None:
-        rows = current.select(*key, *value_cols, F.lit("").alias("_file")).unionByName(upd)
-    best = F.max_by(F.struct(*value_cols), F.struct("written_at", "_file", "position"))
+        rows = current.select(*key, *value_cols, "file_name").unionByName(upd)
+    best = F.max_by(F.struct(*value_cols, "file_name"), F.struct("written_at", "file_name", "position"))
     return (rows.groupBy(*key).agg(best.alias("b"))
-            .select(*key, *[F.col(f"b.{c}").alias(c) for c in value_cols]))
+            .select(*key, *[F.col(f"b.{c}").alias(c) for c in [*value_cols, "file_name"]]))
 
 
 STANDINGS_MERGED_SCHEMA = T.StructType([
@@ -117,35 +120,37 @@ STANDINGS_MERGED_SCHEMA = T.StructType([
         ("season", T.StringType()), ("team", T.StringType()), ("position", T.LongType()),
         ("pts", T.LongType()), ("pl", T.LongType()), ("w", T.LongType()), ("d", T.LongType()),
         ("l", T.LongType()), ("f", T.LongType()), ("a", T.LongType()),
-        ("written_at", T.TimestampType())]])
+        ("written_at", T.TimestampType()), ("file_name", T.StringType())]])
 
 
 def upsert_standings_table(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
     """Merge ``updates`` into the standings table stored at ``path`` by key.
 
-    Each merge writes a new version folder and then a pointer file naming it,
-    so a reader always sees a complete version and a failed merge leaves the
-    previous one in place.
+    Each merge writes a new version folder and then adds a line naming it to the
+    list of versions. Readers take the last one listed, so a merge that fails at
+    any point leaves the table as it was. The stored rows keep their file name,
+    which later merges need to break ties; the returned ones don't have it.
     """
-    import uuid
-
-    current_version = _current_version(spark, path)
+    number, current_version = _current_version(spark, path)
     current = spark.read.schema(STANDINGS_MERGED_SCHEMA).parquet(current_version) \
         if current_version else None
     merged = merge_standings(current, updates)
     target = f"{path}/v-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(target)
-    spark.createDataFrame([(target,)], "version string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/_current")
-    return spark.read.schema(STANDINGS_MERGED_SCHEMA).parquet(target)
+    spark.createDataFrame([(number + 1, target)], VERSIONS).coalesce(1) \
+        .write.mode("append").parquet(f"{path}/_versions")
+    return spark.read.schema(STANDINGS_MERGED_SCHEMA).parquet(target).drop("file_name")
+
+
+VERSIONS = "number long, version string"
 
 
-def _current_version(spark: SparkSession, path: str) -> str | None:
-    try:
-        rows = spark.read.text(f"{path}/_current").take(1)
-    except Exception:  # no pointer yet: the table is empty
-        return None
-    return rows[0][0] if rows else None
+def _current_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and folder of the last complete version; (0, None) for a new table."""
+    if not path_exists(spark, f"{path}/_versions"):
+        return 0, None
+    last = spark.read.schema(VERSIONS).parquet(f"{path}/_versions").orderBy(F.desc("number")).first()
+    return (last["number"], last["version"]) if last else (0, None)
 
 
 def typed_files(df: DataFrame, path: str) -> None:

@@ -45,12 +45,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting points at storage every executor can reach and is
     used for checkpoints, written intermediate tables and job state. When it is
-    unset (a laptop or a test run) a fresh local folder is created and set.
+    unset, a local session gets a fresh local folder; on a cluster, whose machines
+    don't share such a folder, that is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         current = tempfile.mkdtemp(prefix="leaguelake-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -58,6 +61,13 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read. Faults of
+    the store are raised, not taken for absence."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, for one run of one job."""
     root = shared_dir(spark)

@@ -20,18 +20,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leaguelake.session import path_exists
 from leaguelake.sources.tables import CRAWL_PAGES
 
+
 def host_of(url_col: str):
     """The URL's authority without scheme, lower-cased."""
     return F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1))
 
 
 def _read_or_none(spark, path, schema):
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing written yet
-        return None
+    """The dataset at ``path``, or None if nothing has been written there yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def run(spark: SparkSession, landing: str, state: str, checkpoint: str,

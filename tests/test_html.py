@@ -68,3 +68,27 @@ def test_spark_jobs_on_pages(spark):
     assert (2, 0, "results") in kinds
     seasons = [(r.url, r.season, r.kind) for r in C.extract_season_tables(pages).collect()]
     assert seasons == [("https://enc.test/wiki/Liga_1970-71", "1970-71", "results")]
+
+
+def test_rowspan_reaches_as_far_as_the_table():
+    rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(1499))
+    [table] = H.page_tables(f"<table><tr><th>a</th><th>b</th></tr><tr><td rowspan='1500'>x</td><td>y</td></tr>{rows}</table>")
+    body = table[-1]
+    assert len(body) == 1500 and all(r[0] == "x" for r in body) and body[-1] == ["x", "1498"]
+
+
+def test_colspan_over_rowspan_leaves_later_rows_in_place():
+    [table] = H.page_tables("<table><tr><th>a</th><th>b</th></tr><tr><td>1</td><td rowspan='2'>old</td></tr>"
+                          "<tr><td colspan='2'>wide</td></tr><tr><td>3</td><td>4</td></tr></table>")
+    assert table[-1] == [["1", "old"], ["wide", "wide"], ["3", "4"]]
+
+
+def test_caption_before_bare_rows_keeps_the_second_header():
+    [table] = H.page_tables("<table><caption>Liga</caption><tr><th>Pos</th><th>Equipo</th></tr><tr><td>1</td><td>A</td></tr></table>")
+    assert table[3] == "Equipo"
+
+
+def test_deep_nesting_is_read():
+    deep = "<div>" * 3000 + "in" + "</div>" * 3000
+    [table] = H.page_tables(f"<table><tr><th>a</th></tr><tr><td>{deep}</td></tr></table>")
+    assert table[-1] == [["in"]]
