@@ -95,6 +95,15 @@ def load_table(spark: SparkSession, records: DataFrame, database: str, root: str
     return name
 
 
+def replace_table(spark: SparkSession, records: DataFrame, database: str, root: str,
+                  table: str) -> str:
+    """Create ``table`` if absent and make ``records`` its whole content."""
+    create_database(spark, database, root)
+    name = create_table(spark, database, root, table)
+    by_name(records, table).write.insertInto(name, overwrite=True)
+    return name
+
+
 def merge_standings(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Upsert standings rows keyed by league, season and team as stored.
 

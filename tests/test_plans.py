@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck
 from leaguelake import jobs
-from leaguelake.plans import raw_store, warehouse
+from leaguelake.plans import build, raw_store, warehouse
 from leaguelake.session import fresh_dir
 from leaguelake.sources.tables import read_table
 
@@ -69,3 +69,12 @@ def test_build_warehouse_runs_end_to_end(spark, sf0001):
     assert out["results"] > 0
 
 
+
+
+def test_second_build_equals_a_fresh_one(spark, sf0001):
+    pages = read_table(spark, sf0001, "crawl_pages")
+    database, root = f"t_{uuid.uuid4().hex[:8]}", fresh_dir(spark, "build-test")
+    build.build_league_warehouse(spark, pages.where("page_id % 2 = 0"), root, database).collect()
+    again = build.build_league_warehouse(spark, pages, root, database).collect()
+    fresh = build.build_league_warehouse(spark, pages, fresh_dir(spark, "build-test")).collect()
+    assert sorted(again) == sorted(fresh) and any(r["rows"] for r in fresh)
