@@ -13,6 +13,7 @@ of documents in ascending order of their keys.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from leaguelake.llm.common import table
 from leaguelake.session import fresh_dir
@@ -95,10 +96,62 @@ class TokenFile:
         return value
 
 
+#: A word of letters with one lower-case form each, and the ASCII marks after it. Apostrophes
+#: are no such marks: tokenizers split English endings there.
+LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+class WordEncoder:
+    """The ids of single words, as little-endian bytes, each encoded once.
+
+    Where the tokenizer lower-cases, splits letters from marks and marks the ends of
+    words, ``House``, ``house`` and ``HOUSE!`` share the work for ``house``. Such stems need
+    no normalising and are encoded many at a time.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.known: dict[str, bytes] = {}
+        self.whole, self.bare = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        suffix = getattr(self.whole.model, "end_of_word_suffix", None)
+        ids = [self.whole.encode(w, add_special_tokens=False).ids for w in ("ÉtÉ!,", "été", "!,")]
+        self.shares_stems = bool(suffix) and ids[0] == ids[1] + ids[2]
+        if self.shares_stems:
+            self.bare.normalizer = normalizers.Sequence([])
+            self.bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            vocabulary = self.whole.get_vocab()
+            self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.is_end[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        if len(self.known) + len(words) > REMEMBERED:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        matches = [LETTERS_THEN_MARKS.fullmatch(w) if self.shares_stems else None for w in new]
+        stems = {m[1].lower() for m in matches if m}
+        self._learn_stems([s for s in stems if s not in self.known])
+        others = {m[2] if m else w for w, m in zip(new, matches, strict=True)}
+        self._learn([w for w in others if w not in self.known])
+        self.known.update((w, self.known[m[1].lower()] + self.known[m[2]]) for w, m in zip(new, matches, strict=True) if m)
+        return [self.known[w] for w in words]
+
+    def _learn(self, words: list[str]) -> None:
+        for at in range(0, len(words), 20_000):
+            part = words[at:at + 20_000]
+            encoded = self.whole.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+
+    def _learn_stems(self, stems: list[str]) -> None:
+        for at in range(0, len(stems), 500):
+            part = stems[at:at + 500]
+            ids = np.array(self.bare.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ends, data = (4 * (np.flatnonzero(self.is_end[ids]) + 1)).tolist(), ids.tobytes()
+            self.known.update((s, data[a:b]) for s, a, b in zip(part, [0, *ends[:-1]], ends, strict=True))
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def token_ids(texts: list[str | None], tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -107,17 +160,9 @@ def token_ids(texts: list[str | None], tokenizer_path: str) -> tuple[np.ndarray,
     The tokenizer must treat words between ASCII white space independently, as word-level
     BPE does. Each distinct word is then encoded once.
     """
-    tokenizer, known = _tokenizer(tokenizer_path)
     split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
     coded = pc.dictionary_encode(split.flatten())
-    words = coded.dictionary.to_pylist()
-    if len(known) + len(words) > REMEMBERED:
-        known.clear()
-    new = [w for w in words if w not in known]
-    for at in range(0, len(new), 20_000):
-        part = new[at:at + 20_000]
-        known.update(zip(part, (np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
-    pieces = [known[w] for w in words]
+    pieces = _encoder(tokenizer_path).encode(coded.dictionary.to_pylist())
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
     flat, begins = np.frombuffer(b"".join(pieces), np.uint32), np.cumsum(sizes) - sizes
     order = coded.indices.to_numpy(zero_copy_only=False)
