@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelake.operators import (crawl, grids, history, matchdays, matches, quality, reconcile,
-                                  scorers, staged)
+from leaguelake.operators import (crawl, grids, history, matchdays, matches, play_order, quality,
+                                  reconcile, scorers, staged)
 from leaguelake.sources.tables import read_table
 
 
@@ -62,6 +62,28 @@ def matrix_copy_conflicts(spark, data_dir):
     return reconcile.matrix_copy_conflicts(_t(spark, data_dir, "staged_results"))
 
 
+# ---- seasons as they were played ----------------------------------------------------------
+
+def match_dates(spark, data_dir):
+    return play_order.match_dates(_t(spark, data_dir, "staged_results"), _t(spark, data_dir, "staged_calendar"))
+
+
+def standings_by_matchday(spark, data_dir):
+    return play_order.standings_by_matchday(_t(spark, data_dir, "staged_results"), _t(spark, data_dir, "staged_calendar"))
+
+
+def title_decided(spark, data_dir):
+    return play_order.title_decided(_t(spark, data_dir, "staged_results"), _t(spark, data_dir, "staged_calendar"))
+
+
+def longest_runs(spark, data_dir):
+    return play_order.longest_runs(_t(spark, data_dir, "staged_results"), _t(spark, data_dir, "staged_calendar"))
+
+
+def title_race_odds(spark, data_dir):
+    return play_order.title_race_odds(_t(spark, data_dir, "staged_results"), _t(spark, data_dir, "staged_calendar"))
+
+
 # ---- published standings ------------------------------------------------------------------
 
 def all_time_table(spark, data_dir):
@@ -214,6 +236,10 @@ def dedupe_raw_grids(spark, data_dir):
     return grids.dedupe_raw_grids(_grids(spark, data_dir))
 
 
+def scorer_rates(spark, data_dir):
+    return grids.scorer_rates(_grids(spark, data_dir))
+
+
 # ---- crawled pages -------------------------------------------------------------------------
 
 def _pages(spark, data_dir):

@@ -285,6 +285,30 @@ def normalise_scorers(grids: DataFrame) -> DataFrame:
                          "season", (F.col("i") + 1).cast("bigint").alias("real_position"))
 
 
+def scorer_rates(grids: DataFrame, player: str = "Jugador", goals: str = "Goles", team: str = "Equipo",
+                 matches: str = "PJ") -> DataFrame:
+    """Top scorers with goals per match, from columns found by their headers.
+
+    Headers compare trimmed and in any letter case; the first of equal ones counts.
+    Grids without a player or goals column give no rows, nor do body rows without a
+    digit among the goals. Repeated captures of a table count once.
+    """
+    headers = F.transform("header", lambda h: F.lower(F.regexp_replace(h, r"^[\s\u00a0]+|[\s\u00a0]+$", "")))
+    places = {name: F.array_position(headers, header.strip().lower()).cast("int") - 1
+              for name, header in [("_player", player), ("_goals", goals), ("_team", team), ("_matches", matches)]}
+    g = dedupe_raw_grids(grids.where(F.col("kind") == "scorers")).withColumns(places)
+    rows = g.where((F.col("_player") >= 0) & (F.col("_goals") >= 0)).select(
+        "grid_id", "season", *places, F.posexplode("body").alias("i", "r"))
+
+    def number(place: str) -> Column:
+        return F.expr(f"try_cast(regexp_substr(get(r, {place}), '[0-9]+') AS BIGINT)")
+
+    out = rows.where(F.get("r", F.col("_goals")).rlike("[0-9]")).select(
+        "grid_id", (F.col("i") + 1).cast("int").alias("row_no"), "season", F.get("r", F.col("_player")).alias("player"),
+        F.get("r", F.col("_team")).alias("team"), number("_goals").alias("goals"), number("_matches").alias("matches"))
+    return out.withColumn("goals_per_match", F.col("goals") / F.nullif("matches", F.lit(0)))
+
+
 def scorers_rejects(grids: DataFrame) -> DataFrame:
     g = _scorers_prepared(grids)
     return _reject(g, F.col("_goals").isNull(), "too_narrow")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelake.functions.names import LEAGUE, join_null_safe, season_year, sql_season_year
@@ -30,6 +30,11 @@ def team_match_rows(matches: DataFrame) -> DataFrame:
     return matches.select(*SEASON_KEY, sides.alias("s")).select(*SEASON_KEY, "s.*")
 
 
+def preset_win_points(year) -> Column:
+    """Points for a win: 2 before 1995 and 3 from then on."""
+    return F.when(year < 1995, 2).otherwise(3)
+
+
 def standings_from_results(results: DataFrame, win_points=None) -> DataFrame:
     """Standings recomputed from the matches of each league season.
 
@@ -38,8 +43,7 @@ def standings_from_results(results: DataFrame, win_points=None) -> DataFrame:
     goal difference and goals scored, then team name, so there are no ties.
     """
     rows = team_match_rows(dedupe_match_results(results))
-    ppw = win_points(season_year("season")) if win_points else \
-        F.when(season_year("season") < 1995, 2).otherwise(3)
+    ppw = (win_points or preset_win_points)(season_year("season"))
     table = (rows.groupBy(*SEASON_KEY, "team")
              .agg(F.count(F.lit(1)).alias("pl"),
                   F.count(F.when(F.col("gf") > F.col("ga"), 1)).alias("w"),

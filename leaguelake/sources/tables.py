@@ -41,6 +41,10 @@ STAGED_SCORERS = _schema(("competition", S), ("division_group", S), ("season", S
                          ("player", S), ("goals", L), ("real_position", L), ("file_name", S),
                          ("written_at", TS))
 
+STAGED_CALENDAR = _schema(("competition", S), ("division_group", S), ("season", S), ("fixture", L),
+                          ("match_date", T.DateType()), ("local", S), ("away", S), ("status", S),
+                          ("file_name", S), ("written_at", TS))
+
 SCHEMAS = {
     "crawl_pages": CRAWL_PAGES,
     "raw_grids": RAW_GRIDS,
@@ -48,6 +52,7 @@ SCHEMAS = {
     "staged_results": STAGED_RESULTS,
     "staged_positions": STAGED_POSITIONS,
     "staged_scorers": STAGED_SCORERS,
+    "staged_calendar": STAGED_CALENDAR,
 }
 
 
