@@ -17,6 +17,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,8 @@ from leaguelake.session import fresh_dir
 
 MAGIC = b"DACTOK01"
 BLOCK_BITS = 512
-#: Distinct words whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Distinct words after which a worker forgets their ids; they take about 200 bytes each.
+REMEMBERED = 1_000_000
 #: Characters tokenised at once, and tokens in a file at which the next one begins.
 BATCH_CHARS = 8_000_000
 FILE_TOKENS = 16_000_000
@@ -124,16 +125,19 @@ class WordEncoder:
             self.is_end[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, words: list[str]) -> list[bytes]:
-        if len(self.known) + len(words) > REMEMBERED:
+        """The ids of each word. Only its stem and the marks after it are remembered."""
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        matches = [LETTERS_THEN_MARKS.fullmatch(w) if self.shares_stems else None for w in new]
-        stems = {m[1].lower() for m in matches if m}
-        self._learn_stems([s for s in stems if s not in self.known])
-        others = {m[2] if m else w for w, m in zip(new, matches, strict=True)}
-        self._learn([w for w in others if w not in self.known])
-        self.known.update((w, self.known[m[1].lower()] + self.known[m[2]]) for w, m in zip(new, matches, strict=True) if m)
-        return [self.known[w] for w in words]
+        matches = map(LETTERS_THEN_MARKS.fullmatch, words) if self.shares_stems else repeat(None)
+        stems, others = [], []
+        for word, match in zip(words, matches):
+            stem, other = match.groups() if match else ("", word)
+            stems.append(stem.lower())
+            others.append(other)
+        known = self.known
+        self._learn([w for w in {"", *others} if w not in known])
+        self._learn_stems([s for s in set(stems) if s not in known])
+        return [known[s] + known[w] for s, w in zip(stems, others, strict=True)]
 
     def _learn(self, words: list[str]) -> None:
         for at in range(0, len(words), 20_000):
@@ -256,7 +260,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 crc = [zlib.crc32(tokens.slice(a, a + n).astype("<u4").tobytes()) for a, n in zip(row.at, row.n, strict=True)]
                 yield pd.DataFrame({"doc": pd.array(row.doc, "Int64"), "start": np.asarray(row.at) + row.base, "n_tokens": row.n, "ids_crc32": crc})
 
-    files = manifest.join(based, "file").repartition(F.col("file"))
+    # The rows are small but the files are not, so the number of tasks is stated.
+    files = manifest.join(based, "file").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file")
     return files.select("file", "base", "doc", "at", "n").mapInPandas(read, "doc long, start long, n_tokens long, ids_crc32 long")
 
 
