@@ -246,6 +246,11 @@ def _pages(spark, data_dir):
     return _t(spark, data_dir, "crawl_pages")
 
 
+def _spread_pages(spark, data_dir):
+    """The pages dealt out to all cores, for jobs that parse each of them."""
+    return _pages(spark, data_dir).repartition(spark.sparkContext.defaultParallelism, "page_id")
+
+
 def page_fetch_report(spark, data_dir):
     return crawl.page_fetch_report(_pages(spark, data_dir))
 
@@ -263,7 +268,7 @@ def season_label_from_url(spark, data_dir):
 
 
 def index_season_links(spark, data_dir):
-    return crawl.index_season_links(_pages(spark, data_dir))
+    return crawl.index_season_links(_spread_pages(spark, data_dir))
 
 
 def follow_season_links(spark, data_dir):
@@ -275,23 +280,23 @@ def missing_season_pages(spark, data_dir):
 
 
 def html_table_inventory(spark, data_dir):
-    return crawl.html_table_inventory(_pages(spark, data_dir))
+    return crawl.html_table_inventory(_spread_pages(spark, data_dir))
 
 
 def html_table_grids(spark, data_dir):
-    return crawl.html_table_grids(_pages(spark, data_dir))
+    return crawl.html_table_grids(_spread_pages(spark, data_dir))
 
 
 def classify_tables(spark, data_dir):
-    return crawl.classify_tables(_pages(spark, data_dir))
+    return crawl.classify_tables(_spread_pages(spark, data_dir))
 
 
 def pick_tables_per_kind(spark, data_dir):
-    return crawl.pick_tables_per_kind(_pages(spark, data_dir))
+    return crawl.pick_tables_per_kind(_spread_pages(spark, data_dir))
 
 
 def extract_season_tables(spark, data_dir):
-    return crawl.extract_season_tables(_pages(spark, data_dir))
+    return crawl.extract_season_tables(_pages(spark, data_dir), spark.sparkContext.defaultParallelism)
 
 
 # ---- writing jobs ------------------------------------------------------------------------

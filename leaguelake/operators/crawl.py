@@ -71,7 +71,7 @@ def index_season_links(pages: DataFrame) -> DataFrame:
     """Season links of every usable fetch of a competition index page."""
     candidates = usable(pages).where(F.col("html").contains(H.INDEX_CLASS_PREFIX)) \
                               .select("page_id", "url", "html")
-    return spread(candidates).mapInArrow(H.links_batches, H.LINKS_SCHEMA)
+    return candidates.mapInArrow(H.links_batches, H.LINKS_SCHEMA)
 
 
 def _latest_index_links(pages: DataFrame) -> DataFrame:
@@ -101,22 +101,9 @@ def missing_season_pages(pages: DataFrame) -> DataFrame:
                     F.col("last.status").alias("last_status")))
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Hash-spread fetches over the cores when they arrive in fewer splits.
-
-    HTML parsing is CPU-bound Python: a handful of large input files would
-    otherwise leave most cores idle. With many input files this is a no-op.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, "page_id")
-    return pages
-
-
 def parse_tables(pages: DataFrame) -> DataFrame:
     """Every HTML table of the given fetches, with probes and grid (one Python pass)."""
-    return spread(pages.select("page_id", "url", "html")).mapInArrow(H.tables_batches,
-                                                                     H.TABLES_SCHEMA)
+    return pages.select("page_id", "url", "html").mapInArrow(H.tables_batches, H.TABLES_SCHEMA)
 
 
 def html_table_inventory(pages: DataFrame) -> DataFrame:
@@ -183,9 +170,14 @@ def season_pages(pages: DataFrame) -> DataFrame:
     return latest.join(targets, "url", "left_semi")
 
 
-def extract_season_tables(pages: DataFrame) -> DataFrame:
-    """Standings, results, positions and scorers tables of every season page."""
-    tables = parse_tables(season_pages(pages))
+def extract_season_tables(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Standings, results, positions and scorers tables of every season page.
+
+    Parsing takes far more time than reading. ``partitions`` deals the season pages out
+    to so many tasks first, for crawls in fewer files than there are cores.
+    """
+    found = season_pages(pages)
+    tables = parse_tables(found.repartition(partitions, "page_id") if partitions else found)
     kept = pick_per_kind(tables.drop("page_id"), "url")
     return kept.select("url", season_label("url").alias("season"), "kind",
                        "table_idx", "header", "body")
