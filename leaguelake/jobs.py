@@ -358,7 +358,17 @@ def build_league_warehouse(spark, data_dir):
     from leaguelake.plans import build
     from leaguelake.session import fresh_dir
 
-    return build.build_league_warehouse(spark, _pages(spark, data_dir), fresh_dir(spark, "build"))
+    return build.build_league_warehouse(spark, _spread_pages(spark, data_dir), fresh_dir(spark, "build"))
+
+
+def refresh_league_warehouse(spark, data_dir):
+    import uuid
+
+    from leaguelake.plans import build
+    from leaguelake.session import fresh_dir
+
+    return build.refresh_league_warehouse(spark, _spread_pages(spark, data_dir), fresh_dir(spark, "refresh"),
+                                          f"league_{uuid.uuid4().hex[:10]}")
 
 
 # ---- ratings and models --------------------------------------------------------------------

@@ -7,7 +7,9 @@ links. The HTML is parsed once per page by ``mapInArrow``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelake.sources import html as H
@@ -15,8 +17,12 @@ from leaguelake.sources import html as H
 KINDS = ["scorers", "results", "historical_position", "classification"]
 
 
+def is_usable() -> Column:
+    """Whether a fetch returned a page: status 200 with a body. Never NULL."""
+    return F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("html").isNotNull()
+
+
 def usable(pages: DataFrame) -> DataFrame:
-    """Fetches that returned a page: status 200 with a body."""
     return pages.where((F.col("status") == 200) & F.col("html").isNotNull())
 
 
@@ -74,15 +80,20 @@ def index_season_links(pages: DataFrame) -> DataFrame:
     return candidates.mapInArrow(H.links_batches, H.LINKS_SCHEMA)
 
 
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """(url, page_id, fetched_at) of the latest usable fetch of each URL, without its HTML."""
+    best = F.max(F.struct("fetched_at", "page_id"))
+    return usable(pages).groupBy("url").agg(best.alias("p")).select("url", "p.page_id", "p.fetched_at")
+
+
 def _latest_index_links(pages: DataFrame) -> DataFrame:
-    latest = latest_fetch_per_url(pages)
-    return index_season_links(latest)
+    return index_season_links(pages).join(latest_fetches(pages), "page_id", "left_semi")
 
 
 def follow_season_links(pages: DataFrame) -> DataFrame:
     """Each season-link target with the latest usable fetch of that exact URL."""
     links = _latest_index_links(pages).groupBy("target").agg(F.count(F.lit(1)).alias("links"))
-    latest = latest_fetch_per_url(pages).select(F.col("url").alias("target"), "page_id", "fetched_at")
+    latest = latest_fetches(pages).withColumnRenamed("url", "target")
     return links.join(latest, "target").select("target", "page_id", "fetched_at", "links")
 
 
@@ -116,8 +127,8 @@ def html_table_grids(pages: DataFrame) -> DataFrame:
     return parse_tables(usable(pages)).select("page_id", "table_idx", "header", "body")
 
 
-def table_kinds(tables: DataFrame) -> DataFrame:
-    """Explode each table into the kinds its markup qualifies for.
+def _kind_rules(probe: Callable[[str], Column]) -> dict[str, Column]:
+    """For each kind, whether a table's markup qualifies for it.
 
     scorers: the third-child ``th`` mentions ``oles``, or else the fourth-child
     one does; results: the row-leading ``th`` text mentions both ``ocal`` and
@@ -125,17 +136,20 @@ def table_kinds(tables: DataFrame) -> DataFrame:
     rows and 17 columns; classification: the first row's second cell is a
     ``th`` mentioning ``quipo``, with at least 10 body rows.
     """
-    rules = {
-        "scorers": F.coalesce(F.col("th3_html").contains("oles"), F.lit(False))
-        | F.coalesce(F.col("th4_html").contains("oles"), F.lit(False)),
-        "results": F.coalesce(F.col("th1_text").contains("ocal")
-                              & F.col("th1_text").contains("isitante"), F.lit(False)),
-        "historical_position": F.coalesce(F.col("table_class").contains("wikitable"), F.lit(False))
-        & (F.col("n_rows") >= 10) & (F.col("n_cols") >= 17),
-        "classification": F.coalesce(F.col("th2_text").contains("quipo"), F.lit(False))
-        & (F.col("n_rows") >= 10),
+    def mentions(name: str, text: str) -> Column:
+        return F.coalesce(probe(name).contains(text), F.lit(False))
+
+    return {
+        "scorers": mentions("th3_html", "oles") | mentions("th4_html", "oles"),
+        "results": mentions("th1_text", "ocal") & mentions("th1_text", "isitante"),
+        "historical_position": mentions("table_class", "wikitable") & (probe("n_rows") >= 10) & (probe("n_cols") >= 17),
+        "classification": mentions("th2_text", "quipo") & (probe("n_rows") >= 10),
     }
-    kinds = F.array_compact(F.array(*[F.when(cond, F.lit(k)) for k, cond in rules.items()]))
+
+
+def table_kinds(tables: DataFrame) -> DataFrame:
+    """Explode each table into the kinds its markup qualifies for."""
+    kinds = F.array_compact(F.array(*[F.when(cond, F.lit(k)) for k, cond in _kind_rules(F.col).items()]))
     return tables.withColumn("kind", F.explode(kinds))
 
 
@@ -154,30 +168,49 @@ def pick_tables_per_kind(pages: DataFrame) -> DataFrame:
                     .alias("table_idx"), "n_matches")
 
 
-def pick_per_kind(tables: DataFrame, key: str) -> DataFrame:
-    """Keep one table per ``key`` and kind: the first, but the last for results."""
-    typed = table_kinds(tables)
-    order_key = F.when(F.col("kind") == "results", -F.col("table_idx")).otherwise(F.col("table_idx"))
-    keep = F.min_by(F.struct("table_idx", "header", "body"), order_key)
-    return typed.groupBy(key, "kind").agg(keep.alias("t")) \
-                .select(key, "kind", "t.table_idx", "t.header", "t.body")
+def _kept_tables(kind: str) -> Column:
+    """The table of ``kind`` that is kept of a page, in an array: the first, but the last for results."""
+    found = F.filter("tables", lambda t: _kind_rules(lambda name: t[name])[kind])
+    return F.transform(F.slice(found, -1 if kind == "results" else 1, 1), lambda t: F.struct(
+        F.lit(kind).alias("kind"), t["table_idx"].alias("table_idx"), t["header"].alias("header"), t["body"].alias("body")))
 
 
-def season_pages(pages: DataFrame) -> DataFrame:
-    """Latest usable fetch of every URL that an index page links to as a season."""
-    latest = latest_fetch_per_url(pages)
-    targets = index_season_links(latest).select(F.col("target").alias("url")).distinct()
-    return latest.join(targets, "url", "left_semi")
+#: What is kept of a parsed fetch.
+PARSED_FETCH = ("url string, page_id bigint, fetched_at timestamp, title string, targets array<string>, "
+                "tables array<struct<kind:string, table_idx:int, header:array<string>, body:array<array<string>>>>")
+
+
+def parse_fetches(pages: DataFrame) -> DataFrame:
+    """Title, season links and kept tables of every usable fetch.
+
+    Each page is parsed once, where it is read; its HTML goes no further.
+    """
+    parsed = usable(pages).select("url", "page_id", "fetched_at", "html").mapInArrow(H.fetch_batches, H.FETCH_SCHEMA)
+    return parsed.withColumn("tables", F.concat(*[_kept_tables(k) for k in KINDS]))
+
+
+def season_tables(fetches: DataFrame) -> DataFrame:
+    """The kept tables of every season page, given all parsed fetches so far.
+
+    The latest fetch of each URL counts. Season pages are those that an index page links
+    to; ``competition`` is the title of that index page (its URL if it has none), of the
+    smallest URL if there are several.
+    """
+    best = F.max_by(F.struct("page_id", "title", "targets", "tables"), F.struct("fetched_at", "page_id"))
+    # Both sides of the join below need a URL. Asking for it here keeps their plans equal,
+    # so Spark parses and shuffles the fetches once.
+    latest = fetches.where("url IS NOT NULL").groupBy("url").agg(best.alias("p")).select("url", "p.*")
+    links = latest.select(F.explode("targets").alias("target"), F.struct("url", F.coalesce("title", "url").alias("name")).alias("index"))
+    leagues = links.groupBy(F.col("target").alias("url")).agg(F.min("index")["name"].alias("competition"))
+    return latest.join(leagues, "url").select(
+        "url", season_label("url").alias("season"), "competition", "page_id", F.inline("tables"))
 
 
 def extract_season_tables(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Standings, results, positions and scorers tables of every season page.
 
-    Parsing takes far more time than reading. ``partitions`` deals the season pages out
-    to so many tasks first, for crawls in fewer files than there are cores.
+    Parsing takes far more time than reading. ``partitions`` deals the pages out to so
+    many tasks first, for crawls in fewer files than there are cores.
     """
-    found = season_pages(pages)
-    tables = parse_tables(found.repartition(partitions, "page_id") if partitions else found)
-    kept = pick_per_kind(tables.drop("page_id"), "url")
-    return kept.select("url", season_label("url").alias("season"), "kind",
-                       "table_idx", "header", "body")
+    fetches = parse_fetches(pages.repartition(partitions, "page_id") if partitions else pages)
+    return season_tables(fetches).select("url", "season", "kind", "table_idx", "header", "body")

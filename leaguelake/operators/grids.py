@@ -8,11 +8,12 @@ and no Python, and a grid is processed by exactly one task.
 
 Each normaliser returns clean rows for the grids it accepts. The matching
 ``*_rejects`` function returns the grids it refuses, with a reason, so a run
-never fails on one malformed table.
+never fails on one malformed table. ``of`` names the grid columns that go along with each row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -59,7 +60,7 @@ def _results_grids(grids: DataFrame) -> DataFrame:
     return g.withColumn("_square", F.expr("forall(body, r -> size(r) = size(body) + 1)"))
 
 
-def _matrix_cells(g: DataFrame) -> DataFrame:
+def _matrix_cells(g: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
     """All cells of square result matrices: row label, column label, cell text.
 
     Matrix column j's away team is the label of body row j; headers are ignored.
@@ -68,25 +69,25 @@ def _matrix_cells(g: DataFrame) -> DataFrame:
     cells = F.expr("""inline(flatten(transform(body, r -> transform(slice(r, 2, size(body)),
                         (c, j) -> named_struct('local', get(r, 0),
                                                'away', get(get(body, j), 0), 'cell', c)))))""")
-    out = g.where("_square").select("grid_id", "season", cells)
+    out = g.where("_square").select("grid_id", *of, cells)
     return out.where(F.coalesce(F.col("local") != F.col("away"), F.lit(True)))
 
 
-def normalise_results(grids: DataFrame) -> DataFrame:
+def normalise_results(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
     """One row per match of every accepted results matrix.
 
     A cell that is NULL, has no en dash or has a side that is not an integer
     becomes ``0–0`` with no goals; otherwise the text is kept and both sides are
     parsed. Duplicated grids give duplicated rows.
     """
-    cells = _matrix_cells(_results_grids(grids))
+    cells = _matrix_cells(_results_grids(grids), of)
     ok = F.expr(_score_ok("cell"))
     return cells.select(
         "local", "away",
         F.when(ok, F.col("cell")).otherwise(F.lit(f"0{EN_DASH}0")).alias("result"),
         F.when(ok, F.expr(_score_side("cell", 0))).otherwise(F.lit(0).cast("bigint")).alias("local_goals"),
         F.when(ok, F.expr(_score_side("cell", 1))).otherwise(F.lit(0).cast("bigint")).alias("away_goals"),
-        "season")
+        *of)
 
 
 def results_rejects(grids: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def _standings_prepared(grids: DataFrame) -> DataFrame:
     return g.withColumn("_numbers_ok", numbers_ok)
 
 
-def normalise_standings(grids: DataFrame) -> DataFrame:
+def normalise_standings(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
     """Typed standings rows from every accepted standings grid.
 
     The layout is picked by where the points header sits. Team text is cut at
@@ -152,8 +153,8 @@ def normalise_standings(grids: DataFrame) -> DataFrame:
         + [f"'{name}', {_as_int(f'get(r, _base + {k})')}"
            for k, name in enumerate(["pl", "w", "d", "l", "f", "a"])]
         + [f"'team', {team}"])
-    rows = g.select(F.expr(f"inline(transform(body, r -> named_struct({fields})))"), "season")
-    return rows.select("position", "pts", "pl", "w", "d", "l", "f", "a", "team", "season")
+    rows = g.select(F.expr(f"inline(transform(body, r -> named_struct({fields})))"), *of)
+    return rows.select("position", "pts", "pl", "w", "d", "l", "f", "a", "team", *of)
 
 
 def standings_rejects(grids: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def _embedded_prepared(grids: DataFrame) -> DataFrame:
     return g.withColumn("_scores_ok", all_ok)
 
 
-def embedded_match_results(grids: DataFrame) -> DataFrame:
+def embedded_match_results(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
     """Match rows from the results matrix appended to wide standings grids.
 
     Cells 12 onward of each body row form the matrix; the home team is the cell
@@ -189,11 +190,11 @@ def embedded_match_results(grids: DataFrame) -> DataFrame:
     body row j. Names keep their markers. Any unreadable score rejects the grid.
     """
     g = _embedded_prepared(grids).where(F.col("_scores_ok"))
-    cells = g.select("season", F.inline("_cells")).where(
+    cells = g.select(*of, F.inline("_cells")).where(
         F.coalesce(F.col("local") != F.col("away"), F.lit(True)))
     return cells.select("local", "away", F.col("cell").alias("result"),
                         F.expr(_score_side("cell", 0)).alias("local_goals"),
-                        F.expr(_score_side("cell", 1)).alias("away_goals"), "season")
+                        F.expr(_score_side("cell", 1)).alias("away_goals"), *of)
 
 
 def embedded_rejects(grids: DataFrame) -> DataFrame:
@@ -205,9 +206,9 @@ def embedded_rejects(grids: DataFrame) -> DataFrame:
         _reject(g, ~no_equipo & F.col("_square") & ~F.col("_scores_ok"), "bad_score")])
 
 
-def union_match_results(grids: DataFrame) -> DataFrame:
+def union_match_results(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
     """Matrix results and embedded results together, without de-duplication."""
-    return normalise_results(grids).unionByName(embedded_match_results(grids))
+    return normalise_results(grids, of).unionByName(embedded_match_results(grids, of))
 
 
 # ---- positions by matchday ---------------------------------------------------------------
@@ -220,7 +221,7 @@ def _positions_prepared(grids: DataFrame) -> DataFrame:
     return g.withColumn("_numbers_ok", ok)
 
 
-def normalise_positions(grids: DataFrame) -> DataFrame:
+def normalise_positions(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
     """One row per team and matchday, matchdays numbered by column order.
 
     Body cell 0 is the team (kept as captured); cells 1..k are matchdays 1..k
@@ -228,14 +229,14 @@ def normalise_positions(grids: DataFrame) -> DataFrame:
     banner row is skipped; any other unreadable cell rejects the grid.
     """
     g = _positions_prepared(grids).where("_numbers_ok")
-    rows = g.select("season", F.explode("body").alias("r")).where(
+    rows = g.select(*of, F.explode("body").alias("r")).where(
         F.coalesce(F.get(F.col("r"), 0) != BANNER_TEAM, F.lit(True)))
-    cells = rows.select(F.get(F.col("r"), 0).alias("team"), "season",
+    cells = rows.select(F.get(F.col("r"), 0).alias("team"), *of,
                         F.posexplode(F.expr("slice(r, 2, greatest(size(r) - 1, 0))")).alias("i", "c"))
     return cells.select(
         "team", (F.col("i") + 1).cast("bigint").alias("fixture"),
         F.coalesce(F.expr(_as_int("replace(c, '*', '')")), F.lit(-1).cast("bigint")).alias("position"),
-        "season")
+        *of)
 
 
 def positions_rejects(grids: DataFrame) -> DataFrame:
@@ -264,7 +265,7 @@ def scorers_layout_choice(grids: DataFrame) -> DataFrame:
                     F.col("_player").cast("int").alias("player_index"))
 
 
-def normalise_scorers(grids: DataFrame) -> DataFrame:
+def normalise_scorers(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
     """Player, goals and page-order rank from every accepted scorers grid.
 
     Three-column tables read goals from cell 2 after removing ``[1]``, as a
@@ -280,9 +281,9 @@ def normalise_scorers(grids: DataFrame) -> DataFrame:
                         'player', get(r, _player),
                         'goals', CASE WHEN _w = 3 THEN {narrow} ELSE {wide} END)),
                       x -> x.goals IS NOT NULL)""")
-    ranked = g.select("season", F.posexplode(items).alias("i", "x"))
+    ranked = g.select(*of, F.posexplode(items).alias("i", "x"))
     return ranked.select(F.col("x.player").alias("player"), F.col("x.goals").alias("goals"),
-                         "season", (F.col("i") + 1).cast("bigint").alias("real_position"))
+                         *of, (F.col("i") + 1).cast("bigint").alias("real_position"))
 
 
 def scorer_rates(grids: DataFrame, player: str = "Jugador", goals: str = "Goles", team: str = "Equipo",

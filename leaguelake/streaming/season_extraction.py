@@ -14,45 +14,14 @@ a page's tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leaguelake.operators import crawl
-from leaguelake.sources import html as H
 from leaguelake.sources.tables import CRAWL_PAGES
 
-PAGE_STORE_SCHEMA = ("url string, page_id long, fetched_at timestamp, targets array<string>, "
-                     "tables array<struct<kind:string, table_idx:int, header:array<string>, "
-                     "body:array<array<string>>>>, batch_id long")
-
-
-def parse_fetches(pages: DataFrame) -> DataFrame:
-    """One row per usable fetch with its season links and kept tables."""
-    ok = crawl.usable(pages).select("page_id", "url", "fetched_at", "html")
-    links = (ok.where(F.col("html").contains(H.INDEX_CLASS_PREFIX))
-             .select("page_id", "url", "html").mapInArrow(H.links_batches, H.LINKS_SCHEMA)
-             .groupBy("page_id").agg(F.sort_array(F.collect_list(F.struct("link_no", "target")))
-                                     .alias("l"))
-             .select("page_id", F.col("l.target").alias("targets")))
-    tables = crawl.pick_per_kind(crawl.parse_tables(ok).drop("url"), "page_id") \
-        .groupBy("page_id").agg(F.collect_list(F.struct("kind", "table_idx", "header", "body"))
-                                .alias("tables"))
-    base = ok.select("page_id", "url", "fetched_at")
-    return (base.join(links, "page_id", "left").join(tables, "page_id", "left")
-            .select("url", "page_id", "fetched_at", "targets", "tables"))
-
-
 def current_tables(spark: SparkSession, store: str) -> DataFrame:
     """The raw store as of now: kept tables of the latest fetch of every season page."""
-    fetches = spark.read.schema(PAGE_STORE_SCHEMA).parquet(store)
-    latest = (fetches.groupBy("url")
-              .agg(F.max_by(F.struct("page_id", "targets", "tables"),
-                            F.struct("fetched_at", "page_id")).alias("p"))
-              .select("url", "p.targets", "p.tables"))
-    targets = latest.select(F.explode("targets").alias("url")).distinct()
-    season = latest.join(targets, "url", "left_semi")
-    return season.select("url", crawl.season_label("url").alias("season"),
-                         F.inline("tables")).select("url", "season", "kind", "table_idx",
-                                                    "header", "body")
+    fetches = spark.read.schema(f"{crawl.PARSED_FETCH}, batch_id long").parquet(store)
+    return crawl.season_tables(fetches).select("url", "season", "kind", "table_idx", "header", "body")
 
 
 def run(spark: SparkSession, landing: str, store: str, checkpoint: str,
@@ -60,7 +29,7 @@ def run(spark: SparkSession, landing: str, store: str, checkpoint: str,
     """Process the crawl files in ``landing`` (availableNow) into the page store."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parse_fetches(batch).write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        crawl.parse_fetches(batch).write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
 
     stream = (spark.readStream.schema(CRAWL_PAGES)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))

@@ -4,6 +4,7 @@ rewrite touches only that season."""
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from helpers import assert_same_rows, duck
 from leaguelake import jobs
 from leaguelake.plans import build, raw_store, warehouse
 from leaguelake.session import fresh_dir
-from leaguelake.sources.tables import read_table
+from leaguelake.sources.tables import CRAWL_PAGES, read_table
 
 
 def test_load_is_by_name_and_skips_loaded_files(spark, sf001):
@@ -69,8 +70,6 @@ def test_build_warehouse_runs_end_to_end(spark, sf0001):
     assert out["results"] > 0
 
 
-
-
 def test_second_build_equals_a_fresh_one(spark, sf0001):
     pages = read_table(spark, sf0001, "crawl_pages")
     database, root = f"t_{uuid.uuid4().hex[:8]}", fresh_dir(spark, "build-test")
@@ -78,3 +77,34 @@ def test_second_build_equals_a_fresh_one(spark, sf0001):
     again = build.build_league_warehouse(spark, pages, root, database).collect()
     fresh = build.build_league_warehouse(spark, pages, fresh_dir(spark, "build-test")).collect()
     assert sorted(again) == sorted(fresh) and any(r["rows"] for r in fresh)
+
+
+def made_up_page(page_id, url, html, day, status=200):
+    return page_id, url, status, datetime(2024, 1, day), "text/html", html
+
+
+def made_up_scorers(*goals):
+    rows = "".join(f"<tr><td>Player {k}</td><td>Club</td><td>{n}</td></tr>" for k, n in enumerate(goals))
+    return f"<table><thead><tr><th>Jugador</th><th>Equipo</th><th>Goles</th></tr></thead><tbody>{rows}</tbody></table>"
+
+
+def test_refresh_in_any_order_equals_one_load(spark):
+    # All pages are made up for the test.
+    link = '<table class="sortable col2izq col3izq"><tr><td><a href="/Liga_1970-71">1970-71</a></td></tr></table>'
+    rows = [
+        made_up_page(1, "https://x.test/Liga", f"<h1> La  <i>Liga</i> </h1>{link}", 1),
+        made_up_page(2, "https://x.test/Liga_1970-71", made_up_scorers(9, 8, 7), 2),
+        made_up_page(3, "https://x.test/Liga_1970-71", made_up_scorers(9, 8, 7, 6), 3),
+        made_up_page(4, "https://x.test/Liga_1970-71", None, 4, status=500),
+        made_up_page(5, "https://x.test/Gone", None, 4, status=404),
+        made_up_page(6, "https://x.test/Unlinked", made_up_scorers(1, 1, 1), 4),
+    ]
+    want = [("scorers", "https://x.test/Liga_1970-71", "La Liga", "1970-71", 3, 4)]
+    for batches in [[rows], [rows[2:], rows[:2], rows[2:]], [rows[:2], rows[2:]]]:
+        root, database = fresh_dir(spark, "refresh-test"), f"t_{uuid.uuid4().hex[:8]}"
+        for batch in batches:
+            out = build.refresh_league_warehouse(spark, spark.createDataFrame(batch, CRAWL_PAGES), root, database)
+        assert [tuple(r) for r in out.collect()] == want
+        stored = spark.table(f"{database}.scorers").orderBy("real_position").collect()
+        assert [(r["competition"], r["season"], r["goals"]) for r in stored] == [("La Liga", "1970-71", n) for n in (9, 8, 7, 6)]
+        assert [r["url"] for r in spark.read.parquet(f"{root}/failed_urls").collect()] == ["https://x.test/Gone"]
