@@ -299,6 +299,12 @@ def extract_season_tables(spark, data_dir):
     return crawl.extract_season_tables(_pages(spark, data_dir), spark.sparkContext.defaultParallelism)
 
 
+def match_history_from_pages(spark, data_dir):
+    tables = crawl.season_tables(crawl.parse_fetches(_spread_pages(spark, data_dir)))
+    labelled = tables.withColumn("season", crawl.full_season_label("url"))
+    return grids.match_history(labelled, ["url", "competition", "season"])
+
+
 # ---- writing jobs ------------------------------------------------------------------------
 
 def _load(spark, data_dir, staged_name, table):

@@ -69,6 +69,11 @@ def season_label(url_col) -> "F.Column":
     return F.when(F.length(u) < 7, u).otherwise(F.substring(u, -7, 7))
 
 
+def full_season_label(url: str) -> Column:
+    """The text after the last underscore of the URL, which keeps labels of any length whole."""
+    return F.when(F.col(url).contains("_"), F.substring_index(url, "_", -1))
+
+
 def season_label_from_url(pages: DataFrame) -> DataFrame:
     return pages.select("url").distinct().select("url", season_label("url").alias("season"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leaguelake.functions.cells import (DECIMAL_PATTERN, EN_DASH, INTEGER_PATTERN,
                                         STANDINGS_TEAM_MARKERS)
-from leaguelake.functions.names import BANNER_TEAM
+from leaguelake.functions.names import BANNER_TEAM, canonical_team
 
 REJECT_COLUMNS = ["grid_id", "kind", "season", "reason"]
 
@@ -60,15 +60,18 @@ def _results_grids(grids: DataFrame) -> DataFrame:
     return g.withColumn("_square", F.expr("forall(body, r -> size(r) = size(body) + 1)"))
 
 
+#: The cells of a square matrix in page order.
+_MATRIX = """flatten(transform(body, r -> transform(slice(r, 2, size(body)),
+                 (c, j) -> named_struct('local', get(r, 0), 'away', get(get(body, j), 0), 'cell', c))))"""
+
+
 def _matrix_cells(g: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
     """All cells of square result matrices: row label, column label, cell text.
 
     Matrix column j's away team is the label of body row j; headers are ignored.
     Pairs with equal labels are dropped (a NULL label equals nothing).
     """
-    cells = F.expr("""inline(flatten(transform(body, r -> transform(slice(r, 2, size(body)),
-                        (c, j) -> named_struct('local', get(r, 0),
-                                               'away', get(get(body, j), 0), 'cell', c)))))""")
+    cells = F.inline(F.expr(_MATRIX))
     out = g.where("_square").select("grid_id", *of, cells)
     return out.where(F.coalesce(F.col("local") != F.col("away"), F.lit(True)))
 
@@ -211,6 +214,28 @@ def union_match_results(grids: DataFrame, of: Sequence[str] = ("season",)) -> Da
     return normalise_results(grids, of).unionByName(embedded_match_results(grids, of))
 
 
+def match_history(grids: DataFrame, of: Sequence[str]) -> DataFrame:
+    """One row per pair of teams and page, from both kinds of matrix, with unknown scores left NULL.
+
+    ``of`` names the grid columns that identify a page. Team names are canonical. Of
+    several copies of a match, one with goals wins, then that of the results table,
+    then the first on the page. An unreadable score rejects neither its grid nor its match.
+    """
+    embedded = _embedded_prepared(grids).where(F.col("_cells").isNotNull()).select(
+        *of, F.lit(True).alias("embedded"), F.posexplode("_cells").alias("at", "x"))
+    matrix = _results_grids(grids).where("_square").select(
+        *of, F.lit(False).alias("embedded"), F.posexplode(F.expr(_MATRIX)).alias("at", "x"))
+    cells = matrix.unionByName(embedded).select(
+        *of, "embedded", "at", canonical_team("x.local").alias("local"), canonical_team("x.away").alias("away"),
+        F.when(F.expr(_score_ok("x.cell")), F.struct(
+            F.expr(_score_side("x.cell", 0)).alias("local_goals"), F.expr(_score_side("x.cell", 1)).alias("away_goals"))).alias("goals"))
+    unknown = F.col("goals.local_goals").isNull() | F.col("goals.away_goals").isNull()
+    best = F.min(F.struct(unknown.alias("unknown"), "embedded", "at", "goals"))
+    matches = cells.where("local <> away").groupBy(*of, "local", "away").agg(best.alias("m"))
+    return matches.select(*of, "local", "away", *[
+        F.when(~F.col("m.unknown"), F.col(f"m.goals.{side}")).alias(side) for side in ("local_goals", "away_goals")])
+
+
 # ---- positions by matchday ---------------------------------------------------------------
 
 def _positions_prepared(grids: DataFrame) -> DataFrame:

@@ -248,3 +248,17 @@ def test_normalisers_plan_has_no_shuffle_or_python(spark, sf001):
                 G.normalise_scorers, G.embedded_match_results]:
         plan = job(grids_df)._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan and "Python" not in plan, job.__name__
+
+
+def test_match_history_keeps_unknown_scores(spark):
+    # Made-up tables of two pages: a results matrix, and standings with a matrix from column 12 on.
+    matrix = [["A [1]", None, "2–1", "x"], ["B", "0–0", None, "1–1"], ["C", None, "3–0", None]]
+    wide = [[str(k + 1), t] + ["1"] * 10 + cells for k, (t, cells) in enumerate(
+        [("A", [None, "9–9", "4–2"]), ("B", ["5–5", None, None]), ("C", ["x", "7–7", None])])]
+    header = ["Pos", "Equipo"] + ["n"] * 10 + ["A", "B", "C"]
+    rows = [("p", "results", 1, ["h"] * 4, matrix), ("p", "classification", 2, header, wide),
+            ("q", "results", 3, ["h"] * 4, [["A", None]] * 2 + [["B"]])]
+    tables = spark.createDataFrame(rows, "url string, kind string, grid_id long, header array<string>, body array<array<string>>")
+    got = sorted(tuple(r) for r in G.match_history(tables, ["url"]).collect())
+    assert got == [("p", "A", "B", 2, 1), ("p", "A", "C", 4, 2), ("p", "B", "A", 0, 0),
+                   ("p", "B", "C", 1, 1), ("p", "C", "A", None, None), ("p", "C", "B", 3, 0)]
