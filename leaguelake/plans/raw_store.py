@@ -9,6 +9,8 @@ Other seasons are never touched.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,22 @@ def _store_rows(grids: DataFrame) -> DataFrame:
     return grids.select(*[F.col(c) for c, _ in STORE_COLUMNS])
 
 
+@contextmanager
+def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Set which partitions an overwrite replaces, and put the session's own choice back after it."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_store(spark: SparkSession, grids: DataFrame, store: str) -> None:
     """Write grids, replacing only the (season, kind) partitions present in them."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    _store_rows(grids).write.mode("overwrite").insertInto(store)
+    with _overwrite_mode(spark, "dynamic"):
+        _store_rows(grids).write.mode("overwrite").insertInto(store)
 
 
 def rewrite_season(spark: SparkSession, grids: DataFrame, store: str, season: str) -> None:
@@ -49,12 +63,11 @@ def rewrite_season(spark: SparkSession, grids: DataFrame, store: str, season: st
     rows = _store_rows(grids.where(F.col("season") == season)).drop("season")
     rows.createOrReplaceTempView(view)
     cols = ", ".join(f"`{c}`" for c, _ in STORE_COLUMNS if c != "season")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     literal = season.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"INSERT OVERWRITE TABLE `{store}` PARTITION (season = '{literal}', kind) "
-              f"SELECT {cols} FROM `{view}`")
+    with _overwrite_mode(spark, "static"):
+        spark.sql(f"INSERT OVERWRITE TABLE `{store}` PARTITION (season = '{literal}', kind) "
+                  f"SELECT {cols} FROM `{view}`")
     spark.catalog.dropTempView(view)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def store_contents(spark: SparkSession, store: str) -> DataFrame:
