@@ -1,6 +1,7 @@
 """Removing repeated and nearly repeated lines from a corpus.
 
-Lines are compared by runs of ``GRAM`` characters. MinHash signatures, cut into
+Lines are compared by their runs of ``GRAM`` characters, one from every character on, so
+that a change touches few runs whether or not a line has spaces. MinHash signatures, cut into
 bands, bring similar lines into common buckets; their exact Jaccard similarity decides
 whether they are linked; and of every connected component one line stays, the one that
 comes first in the corpus.
@@ -20,6 +21,8 @@ from leaguelake.llm.graph import connected_components
 from leaguelake.session import fresh_dir
 
 GRAM = 8
+#: Runs that are cut from one piece of a line. In a piece, the way to a character is short.
+PIECE = 32
 SIMILARITY = 0.8
 #: A pair at SIMILARITY shares a bucket with probability 1 - (1 - 0.8**4)**8 = 98.5 %, one at 0.9 with 99.96 %.
 BANDS = 8
@@ -30,10 +33,21 @@ BLOCK = 256
 MOST_LINKS = 16
 
 
+def _pieces(line: Column) -> Column:
+    """Pieces of a line that overlap by GRAM - 1 characters: each run is in one of them."""
+    cut = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{GRAM},{PIECE + GRAM - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    return F.when(F.length(line) < GRAM, F.array(line)).otherwise(cut)
+
+
+def _starts(piece: Column) -> Column:
+    """Where the runs of a piece start, from 1. A line shorter than GRAM is one run."""
+    return F.sequence(F.lit(1), F.greatest(F.length(piece) - (GRAM - 1), F.lit(1)))
+
+
 def _grams(line: Column) -> Column:
-    """Runs of up to GRAM characters that start at each word and, in longer words, at
-    every GRAM-th character. All characters are in some run."""
-    return F.regexp_extract_all(line, F.lit(rf"(?=(.{{1,{GRAM}}}))\S{{1,{GRAM}}}\s*"), F.lit(1))
+    """Distinct hashes of the line's runs."""
+    return F.array_distinct(F.flatten(F.transform(_pieces(line), lambda piece: F.transform(
+        _starts(piece), lambda at: F.hash(F.substr(piece, at, F.lit(GRAM)))))))
 
 
 def _corpus_lines(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -45,7 +59,9 @@ def _corpus_lines(docs: DataFrame, text: str, key: str) -> DataFrame:
 def _bands(distinct: DataFrame) -> DataFrame:
     """(hash, bucket): each line's buckets. A run's hash is rehashed for each row of a
     band and XORed with a constant for each band, which orders the runs anew."""
-    runs = distinct.select("hash", F.explode(_grams(F.col("line"))).alias("run")).select("hash", F.xxhash64("run").alias("h0"))
+    pieces = distinct.select("hash", F.explode(_pieces(F.col("line"))).alias("piece"))
+    runs = pieces.select("hash", "piece", F.explode(_starts(F.col("piece"))).alias("at")).select(
+        "hash", F.xxhash64(F.substr("piece", "at", F.lit(GRAM))).alias("h0"))
     for row in range(1, ROWS):
         runs = runs.withColumn(f"h{row}", F.xxhash64(f"h{row - 1}"))
     turned = [(b, r, F.col(f"h{r}").bitwiseXOR(F.lit((b << 61) - (1 << 63)))) for b in range(BANDS) for r in range(ROWS)]
@@ -60,21 +76,22 @@ def _similar(a: Column, b: Column) -> Column:
     return F.when(possible, common >= SIMILARITY * (F.size(a) + F.size(b) - common)).otherwise(F.lit(False))
 
 
-def _links_to_ends(buckets: DataFrame, grams: DataFrame) -> DataFrame:
+def _links_to_ends(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links (a, b) from the lines of each bucket to its first and last line."""
     pairs = buckets.select("hash", F.explode(F.array("first", "last")).alias("end")).filter("hash <> end").distinct()
-    both = pairs.join(grams, "hash").join(grams.toDF("end", "end_grams"), "end")
-    return both.filter(_similar(F.col("grams"), F.col("end_grams"))).select(F.col("hash").alias("a"), F.col("end").alias("b"))
+    both = pairs.join(texts, "hash").join(texts.toDF("end", "end_line"), "end")
+    similar = let(F.struct(_grams(F.col("line")).alias("a"), _grams(F.col("end_line")).alias("b")), lambda x: _similar(x["a"], x["b"]))
+    return both.filter(similar).select(F.col("hash").alias("a"), F.col("end").alias("b"))
 
 
-def _links_between(buckets: DataFrame, grams: DataFrame, roots: DataFrame) -> DataFrame:
+def _links_between(buckets: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
     """For buckets whose lines are still in several components: verified links (a, b) from
     each line to the components of smaller root in each block of the bucket. A line gets
     MOST_LINKS of them at once; ``cut`` says that it has more."""
     own = buckets.join(roots.withColumnRenamed("id", "hash"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     of = Window.partitionBy("bucket")
     mixed = own.withColumn("low", F.min("root").over(of)).withColumn("high", F.max("root").over(of)).filter("low < high")
-    mixed = mixed.select("bucket", "hash", "root", "low", "lines").join(grams, "hash")
+    mixed = mixed.select("bucket", "hash", "root", "low", "lines").join(texts, "hash").withColumn("grams", _grams(F.col("line"))).drop("line")
     blocks = mixed.groupBy("bucket", F.pmod(F.xxhash64("hash"), F.ceil(F.col("lines") / BLOCK)).alias("block")).agg(
         F.collect_list(F.struct("hash", "root", "grams")).alias("others"))
     found = mixed.filter("root > low").join(blocks, "bucket").select("hash", F.array_distinct(F.transform(
@@ -97,12 +114,12 @@ def near_line_components(lines: DataFrame, folder: str) -> DataFrame:
     of = Window.partitionBy("bucket")
     shared = _bands(distinct).select("hash", "bucket", F.min("hash").over(of).alias("first"), F.max("hash").over(of).alias("last"), F.count("*").over(of).alias("lines")).filter("lines > 1")
     members = shared.groupBy("hash").agg(F.collect_list(F.struct("bucket", "first", "last", "lines")).alias("buckets"))
-    members.join(distinct, "hash").select("hash", "buckets", F.array_distinct(F.transform(_grams(F.col("line")), lambda run: F.hash(run))).alias("grams")).write.parquet(f"{folder}/shared_buckets")
+    members.join(distinct, "hash").write.parquet(f"{folder}/shared_buckets")
     stored = spark.read.parquet(f"{folder}/shared_buckets")
-    buckets, grams = stored.select("hash", F.inline("buckets")), stored.select("hash", "grams")
-    roots = connected_components(_links_to_ends(buckets, grams))
+    buckets, texts = stored.select("hash", F.inline("buckets")), stored.select("hash", "line")
+    roots = connected_components(_links_to_ends(buckets, texts))
     while True:
-        more = _links_between(buckets, grams, roots).checkpoint()
+        more = _links_between(buckets, texts, roots).checkpoint()
         if more.isEmpty():
             return roots
         roots = connected_components(roots.toDF("a", "b").union(more.select("a", "b")))
