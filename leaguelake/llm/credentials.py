@@ -33,6 +33,13 @@ PAIR = re.compile(r"""
     (?: :=|=>|=(?!=)|: ) [ \t]*
     (?: "(?P<double>(?:[^"\\\n]|\\.)*)" | '(?P<single>(?:[^'\\\n]|\\.)*)' | (?P<other>[A-Za-z_$][\w$.]*) (?=[ \t]*(?:[;,)\]}\n]|$)) )
 """, re.X | re.A)
+#: name=value or name: value without quotes, alone on a line, as in .env, YAML, INI and properties files.
+#: Calls, subscripts, shell variables and names before a closing sign are source code, not values.
+SETTING = re.compile(r"""
+    ^ [ \t]* (?: - [ \t]+ )? (?: (?:export|set|env) [ \t]+ )? ["']? (?P<name>[A-Za-z_$][\w$.-]*) ["']? [ \t]* [:=] [ \t]*
+    (?: (?P<code> [A-Za-z_$][\w$.]* (?: [(\[] | [;,)\]}]+ [ \t\r]* $ ) | \$(?-i:[A-Z_][A-Z0-9_]*) [ \t\r]* $ )
+      | (?P<value>[^\s"'=>]\S*) (?: [ \t]+ [#;] [^\n]* )? [ \t\r]* $ )
+""", re.X | re.M | re.I | re.A)
 #: What the words of a name say about the literal: these alone are enough ...
 STRONG = {"password", "passwd", "passphrase", "pwd", "secret", "credential", "credentials"}
 #: ... and these need a literal that looks random.
@@ -41,8 +48,6 @@ PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|-+|<.*>|\$\{.*\}|\{\{.*\}\}|%\w+%|
 LEAST_SCORE = 3
 LEAST_LITERAL = 8
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
-#: Quick test for texts that can have a pair worth scoring: no quote, no literal.
-QUOTED = re.compile(r"""[=:>][ \t]*["']""")
 
 
 def name_score(name: str) -> int:
@@ -63,19 +68,23 @@ def literal_score(literal: str) -> int:
 
 def named_literals(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that their names, or names assigned from them, give away."""
-    if not QUOTED.search(text):
-        return []
-    literals: dict[str, tuple[int, int]] = {}
-    best: dict[tuple[int, int], int] = {}
+    pairs: dict[int, tuple[str, str | None, tuple[int, int] | None]] = {}
     for m in PAIR.finditer(text):
         group = "double" if m["double"] is not None else "single" if m["single"] is not None else None
+        pairs[m.start("name")] = m["name"], m["other"], m.span(group) if group else None
+    for m in SETTING.finditer(text):
+        if m["value"]:
+            pairs[m.start("name")] = m["name"], m["value"], m.span("value")
+        else:
+            pairs.setdefault(m.start("name"), (m["name"], None, None))
+    literals: dict[str, tuple[int, int] | None] = {}
+    best: dict[tuple[int, int], int] = {}
+    for _, (name, other, span) in sorted(pairs.items()):
         # A name holds its last literal; assigning it to another name passes that on.
-        span = m.span(group) if group else literals.get(m["other"])
-        if span is None:
-            literals.pop(m["name"], None)
-            continue
-        literals[m["name"]] = span
-        best[span] = max(best.get(span, 0), name_score(m["name"]))
+        # A value without quotes is a literal unless it is such a name.
+        literals[name] = span = literals.get(other, span) if other else span
+        if span is not None:
+            best[span] = max(best.get(span, 0), name_score(name))
     return sorted(s for s, named in best.items() if named and named + literal_score(text[slice(*s)]) >= LEAST_SCORE)
 
 
