@@ -18,11 +18,11 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from leaguelake.llm.common import free_name, table
+from leaguelake.llm.common import SPACE_CHARS, free_name, table
 from leaguelake.llm.graph import connected_components
 from leaguelake.llm.shingles import minhash, multipliers, window_hashes, word_hashes
 
@@ -59,7 +59,7 @@ def _band_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             classes.append(_class_of(grams) if len(grams) else None)
             rows = minhash(grams, by).reshape(BANDS, ROWS)
             keys.append((window_hashes(rows.ravel(), ROWS)[::ROWS] + salt).view(np.int64) if len(grams) else [])
-        yield pd.DataFrame({"doc": batch["doc"], "class": pd.array(classes, "Int64"), "bands": keys})
+        yield pd.DataFrame({"doc": batch["doc"], "row": batch["row"], "class": pd.array(classes, "Int64"), "bands": keys})
 
 
 def least_matches(similarity: float, tolerance: float) -> dict[int, int]:
@@ -153,29 +153,29 @@ def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "links": []}).astype("int64")
 
 
-def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(doc, class, group, links) of every row of ``docs``.
+def _row_mark(text: str, key: str) -> Column:
+    """A fingerprint of key and text, which tells rows of the same key apart."""
+    return F.xxhash64(F.col(key).isNull(), F.col(key).cast("long"), text)
 
-    ``links`` counts the other documents with a similarity of 0.8 or more, copies
-    included. ``group`` is the smallest key among the documents that are connected by
-    links. NULL and empty texts have no links and no group. Texts of fewer than five
-    words are only similar to texts with the same words in the same order. Repeated rows
-    are copies of each other.
-    """
-    source = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    keyed = source.mapInPandas(_band_keys, "doc long, class long, bands array<long>").checkpoint()
+
+def _classes(docs: DataFrame, text: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """(doc, class) of every row, and (class, first, root, links) of every class. ``first``
+    is (none, doc, row) of the class's row of smallest key; ``root`` is the same for all
+    classes that are connected by links."""
+    source = docs.select(F.col(key).alias("doc"), _row_mark(text, key).alias("row"), F.col(text).alias("text"))
+    keyed = source.mapInPandas(_band_keys, "doc long, row long, class long, bands array<long>").checkpoint()
     classes = keyed.filter("class IS NOT NULL").groupBy("class").agg(
-        F.count("*").alias("copies"), F.min("doc").alias("first"), F.first("bands").alias("bands"))
+        F.count("*").alias("copies"), F.min(F.struct(F.col("doc").isNull().alias("none"), "doc", "row")).alias("first"), F.first("bands").alias("bands"))
     banded = classes.select("class", F.explode("bands").alias("band"))
     lowest = banded.groupBy("band").agg(F.min("class").alias("low"), F.count("*").alias("n")).filter("n > 1")
     near = connected_components(banded.join(lowest, "band").select(F.col("class").alias("a"), F.col("low").alias("b")))
     near = near.unionByName(near.select(F.col("root").alias("id"), "root").distinct())
     sizes = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     member = near.join(sizes, "root").join(classes, near["id"] == classes["class"]).select(
-        F.col("root").alias("group"), "class", "copies", "first", "blocks", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block")).checkpoint()
+        F.col("root").alias("group"), "class", "copies", F.col("first.row").alias("first"), "blocks", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block")).checkpoint()
     # Groups of one block share tasks; each pair of blocks of a larger group has its own.
     tasks = member.count() // BLOCK + 1
-    texts = source.join(member, F.col("doc").eqNullSafe(F.col("first")))
+    texts = source.join(member, source["row"] == member["first"]).dropDuplicates(["row"])
     paired = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))).select(
         "group", "class", "copies", "text", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks))).otherwise(F.xxhash64("group")).alias("task"))
@@ -184,19 +184,34 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     links = compared.filter("b IS NULL").groupBy("a").agg(F.sum("links").alias("links"))
     info = classes.drop("bands").join(links, classes["class"] == links["a"], "left").join(roots, classes["class"] == roots["id"], "left").select(
         "class", "first", F.coalesce("root", "class").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    names = info.groupBy("root").agg(F.min("first").alias("group"))
+    return keyed.select("doc", "class"), info
+
+
+def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """(doc, class, group, links) of every row of ``docs``.
+
+    ``links`` counts the other documents with a similarity of 0.8 or more, copies
+    included. ``group`` is the smallest key among the documents that are connected by
+    links. NULL and empty texts have no links and no group. Texts of fewer than five
+    words are only similar to texts with the same words in the same order. Repeated rows
+    are copies of each other.
+    """
+    keyed, info = _classes(docs, text, key)
+    names = info.groupBy("root").agg(F.min("first.doc").alias("group"))
     info = info.join(names, "root").select(F.col("class").alias("of"), "group", "links")
     return keyed.join(info, keyed["class"] == info["of"], "left").select("doc", "class", "group", F.coalesce("links", F.lit(0)).alias("links"))
 
 
 def drop_similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group of similar ones, that of the smallest
-    key. Documents without words stay. Rows that repeat a key and text are one document,
-    of which one row stays."""
-    doc, group = free_name(docs, "own_key"), free_name(docs, "own_group")
-    found = similar_documents(docs, text, key).select(F.col("doc").alias(doc), F.col("group").alias(group)).distinct()
-    first = found.filter(F.col(group).isNull() | F.col(doc).eqNullSafe(F.col(group)))
-    return docs.join(first.select(doc), F.col(key).eqNullSafe(F.col(doc)), "left_semi").select(*docs.columns)
+    key; rows without a key come last. Rows without words all stay. Of rows that repeat a
+    key and text, one stays."""
+    row, kept = free_name(docs, "own_row"), free_name(docs, "kept_row")
+    first = _classes(docs, text, key)[1].groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias(kept))
+    blank = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE_CHARS)) == ""
+    marked = docs.filter(~blank).withColumn(row, _row_mark(text, key))
+    one = marked.join(first, F.col(row) == F.col(kept), "left_semi").dropDuplicates([row])
+    return one.select(*docs.columns).union(docs.filter(blank))
 
 
 def similar_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
