@@ -15,6 +15,7 @@ import hashlib
 import os
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,30 +35,33 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 1 << 20
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
+def record_id(page: int | str | None, sha1: str, copy: int = 0) -> str:
+    """``page`` is the page's id, or its URL if it has none; ``copy`` numbers equal pages."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page!r}:{sha1}:{copy}')}>"
 
 
 def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def target_uri(url: str | None, page_id: int) -> str:
+def target_uri(url: str | None, page_id: int | None, sha1: str) -> str:
     """The URL with what can't stand in a header percent-encoded; pages without one get a URN."""
-    return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url) if url else f"urn:page:{page_id}"
+    return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url) if url else f"urn:sha1:{sha1}" if page_id is None else f"urn:page:{page_id}"
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, sha1: str, copy: int, refers_to: int | None) -> bytes:
     """One gzip member. A revisit keeps the HTTP headers, and so the payload's length."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     headers = [
-        f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {record_id(page_id)}",
-        f"WARC-Date: {DATE}", f"WARC-Target-URI: {target_uri(url, page_id)}", f"X-Page-ID: {page_id}",
-        f"WARC-Payload-Digest: sha1:{digest(payload)}", f"WARC-Block-Digest: sha1:{digest(block)}",
+        f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {record_id(url if page_id is None else page_id, sha1, copy)}",
+        f"WARC-Date: {DATE}", f"WARC-Target-URI: {target_uri(url, page_id, sha1)}",
+        f"WARC-Payload-Digest: sha1:{sha1}", f"WARC-Block-Digest: sha1:{digest(block)}",
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
+    if page_id is not None:
+        headers.append(f"X-Page-ID: {page_id}")
     if refers_to is not None:
-        headers += [f"WARC-Refers-To: {record_id(refers_to)}", f"X-Refers-To-Page-ID: {refers_to}", f"WARC-Profile: {PROFILE}"]
+        headers += [f"WARC-Refers-To: {record_id(refers_to, sha1)}", f"X-Refers-To-Page-ID: {refers_to}", f"WARC-Profile: {PROFILE}"]
     return gzip.compress("\r\n".join(["WARC/1.1", *headers, "", ""]).encode("utf-8", "surrogatepass") + block + b"\r\n\r\n", 6, mtime=0)
 
 
@@ -70,19 +74,24 @@ def _writer(folder: str, file_bytes: int):
         store, root = _store(folder)
         out = name = own = None
         number = size = records = 0
-        waiting: int | None = None
+        page, notes, seen = None, {}, Counter()
         for batch in batches:
             for row in batch.itertuples(index=False):
-                if row.html is None and row.refers_to == row.refers_to and row.refers_to is not None:
-                    waiting = int(row.refers_to)  # the page itself is next
+                if (row.page_id, row.spread) != page:
+                    page, notes, seen = (row.page_id, row.spread), {}, Counter()
+                if row.html is None:
+                    notes[base64.b32encode(bytes.fromhex(row.digest)).decode()] = int(row.refers_to)
                     continue
                 if out is None:
                     name = f"pages-{row.part:06d}-{number:04d}.warc.gz"
                     own = f"{root}/.{name}.{os.getpid()}"
                     out, size, records = store.open_output_stream(own, compression=None), 0, 0
-                data = warc_record(int(row.page_id), row.url, (row.html or "").encode("utf-8", "surrogatepass"), waiting)
+                payload = row.html.encode("utf-8", "surrogatepass")
+                sha1 = digest(payload)
+                data = warc_record(None if row.page_id is None else int(row.page_id), row.url, payload, sha1, seen[sha1], notes.get(sha1))
                 out.write(data)
-                waiting, size, records = None, size + len(data), records + 1
+                seen[sha1] += 1
+                size, records = size + len(data), records + 1
                 if size >= file_bytes:
                     out.close()
                     store.move(own, f"{root}/{name}")
@@ -98,20 +107,23 @@ def _writer(folder: str, file_bytes: int):
 
 def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, least_shared: int = LEAST_SHARED) -> DataFrame:
     """Write ``pages`` (page_id, url, html) to WARC files in ``folder`` and return the
-    manifest: (file, records, bytes). NULL html is an empty payload. Rows without a
-    page_id can't be referred to and are left out. Rows that repeat a page_id and html
-    are all responses."""
+    manifest: (file, records, bytes). NULL html is an empty payload. Every row gets
+    a record. Rows without a page_id are responses that no revisit refers to, and so are
+    further rows of the page that a payload is stored with."""
     spark = pages.sparkSession
-    source = pages.filter("page_id IS NOT NULL").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    marks = source.filter(F.octet_length("html") >= least_shared).select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"))
+    source = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    marks = source.filter("page_id IS NOT NULL").filter(F.octet_length("html") >= least_shared).select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"))
     last = marks.groupBy("digest").agg(F.max("page_id").alias("last"), F.count("*").alias("n")).filter("n > 1")
-    again = marks.join(last, "digest").filter("page_id < last").select(
-        "page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), F.col("last").alias("refers_to"))
-    # The note that a page is a revisit is sorted right before the page, so pages are shuffled once.
-    both = source.withColumn("refers_to", F.lit(None).cast("long")).unionByName(again.distinct())
+    again = marks.join(last, "digest").filter("page_id < last").select("page_id", "digest", F.col("last").alias("refers_to"))
+    # Notes say which payloads of a page are revisits. They are sorted right before its rows, so pages are shuffled once.
+    both = source.unionByName(again.distinct(), allowMissingColumns=True)
+    # Rows without a page_id are spread over the files.
+    both = both.withColumn("spread", F.when(F.col("page_id").isNull(), F.xxhash64("url", "html")))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = both.repartitionByRange(tasks, "page_id").sortWithinPartitions("page_id", F.col("refers_to").asc_nulls_last())
-    ordered.withColumn("part", F.spark_partition_id()).mapInPandas(
+    ordered = both.repartitionByRange(tasks, "page_id", "spread").sortWithinPartitions(
+        "page_id", "spread", F.col("refers_to").asc_nulls_last(), "url", "html")
+    # As strings, since pandas turns whole numbers with NULLs among them into floats.
+    ordered.withColumns({c: F.col(c).cast("string") for c in ("page_id", "spread", "refers_to")}).withColumn("part", F.spark_partition_id()).mapInPandas(
         _writer(folder, file_bytes), "file string, records long, bytes long").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
@@ -147,12 +159,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 stated = headers["warc-payload-digest"].removeprefix("sha1:")
                 kind = headers["warc-type"]
                 if kind == "response" and digest(payload) != stated:
-                    raise ValueError(f"page {headers['x-page-id']}: payload and digest differ")
-                refers = headers.get("x-refers-to-page-id")
-                out.append((int(headers["x-page-id"]), length, stated, kind, int(refers) if refers else None, headers["warc-target-uri"],
+                    raise ValueError(f"record {headers['warc-record-id']}: payload and digest differ")
+                page, refers = (int(x) if (x := headers.get(name)) else None for name in ("x-page-id", "x-refers-to-page-id"))
+                out.append((page, length, stated, kind, refers, headers["warc-target-uri"],
                             payload.decode("utf-8", "surrogatepass") if kind == "response" else None))
-            frame = pd.DataFrame(out, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "html"])
-            return frame.astype({"refers_to": "Int64"})
+            frame = pd.DataFrame(out, dtype=object, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "html"])
+            return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
         for batch in batches:
             for file in batch["file"]:
