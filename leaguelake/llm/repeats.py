@@ -1,10 +1,10 @@
 """Removing passages that occur earlier in the corpus.
 
-Every word starts a suffix of the corpus. Suffixes are split by their first words into
-groups that fit a task's memory: prefixes of three words where those are rare enough,
-longer ones where they aren't. Sorting a group's suffixes gives the inner nodes of its
-subtree. A node at least ``WINDOW`` words deep is a repeated passage; all its suffixes
-but the first in the corpus are repeats, and their words go.
+Every word starts a suffix of the corpus, of which the first ``WINDOW`` words are compared
+by their fingerprint. Suffixes are split into groups that fit a task's memory: by their
+first three words where those are rare enough, and by the fingerprint too where they
+aren't. Of the suffixes with equal fingerprints in a group, all but the first in the
+corpus are repeats, and their words go.
 
 Suffixes travel as fingerprints of ``WINDOW`` words, in blocks of many thousands. A
 passage that a block holds more than once is sent once, so that one found in a third of
