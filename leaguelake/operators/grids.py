@@ -6,9 +6,11 @@ column position are data here, so every per-table decision is an array
 expression evaluated inside the grid's row: the normalisers need no shuffle
 and no Python, and a grid is processed by exactly one task.
 
-Each normaliser returns clean rows for the grids it accepts. The matching
-``*_rejects`` function returns the grids it refuses, with a reason, so a run
-never fails on one malformed table. ``of`` names the grid columns that go along with each row.
+Each normaliser comes in two forms. ``normalise_*`` returns clean rows for the grids it
+accepts. ``*_outcomes`` returns the same rows and also one row with a ``reason`` for every
+grid it refuses, so that one pass can feed a typed table and a quarantine. With ``on_bad``
+set to ``fail``, a refused grid ends the job instead, with an error that names its season
+and table. ``of`` names the grid columns that go along with each row.
 """
 
 from __future__ import annotations
@@ -49,15 +51,34 @@ def _score_side(x: str, i: int) -> str:
     return _as_int(f"get(split({x}, '{EN_DASH}', 2), {i})")
 
 
-def _reject(df: DataFrame, cond: Column, reason: str) -> DataFrame:
-    return df.where(cond).select("grid_id", "kind", "season", F.lit(reason).alias("reason"))
+def _outcomes(grids: DataFrame, kind: str, reason: Column, items: Column, of: Sequence[str], on_bad: str) -> DataFrame:
+    """The ``items`` of each accepted grid of a kind as rows (``i``, ``x``), and one row for each refused grid."""
+    g = grids.where(F.col("kind") == kind).withColumn("reason", reason)
+    if on_bad == "fail":
+        said = F.concat_ws(" ", F.lit("Unreadable table:"), "reason", F.lit("in season"), "season", F.lit("kind"), "kind", F.lit("grid"), "grid_id")
+        g = g.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(said).cast("string")))
+    keep = dict.fromkeys([*REJECT_COLUMNS, *of])
+    rows = g.select(*keep, F.posexplode_outer(F.when(F.col("reason").isNull(), items)).alias("i", "x"))
+    return rows.where("reason IS NOT NULL OR i IS NOT NULL")
+
+
+def _typed(outcomes: DataFrame, columns: dict[str, Column], of: Sequence[str]) -> DataFrame:
+    """Refused grids keep only what identifies them."""
+    good = F.col("reason").isNull()
+    return outcomes.select(*dict.fromkeys([*REJECT_COLUMNS, *of]), *[F.when(good, c).alias(name) for name, c in columns.items()])
+
+
+def _accepted(outcomes: DataFrame, columns: Sequence[str], of: Sequence[str]) -> DataFrame:
+    return outcomes.where("reason IS NULL").select(*columns, *of)
 
 
 # ---- results matrices --------------------------------------------------------------------
 
-def _results_grids(grids: DataFrame) -> DataFrame:
-    g = grids.where(F.col("kind") == "results")
-    return g.withColumn("_square", F.expr("forall(body, r -> size(r) = size(body) + 1)"))
+MATCH_COLUMNS = ["local", "away", "result", "local_goals", "away_goals"]
+
+
+def _results_reason() -> Column:
+    return F.when(~F.expr("forall(body, r -> size(r) = size(body) + 1)"), "not_square")
 
 
 #: The cells of a square matrix in page order.
@@ -65,43 +86,32 @@ _MATRIX = """flatten(transform(body, r -> transform(slice(r, 2, size(body)),
                  (c, j) -> named_struct('local', get(r, 0), 'away', get(get(body, j), 0), 'cell', c))))"""
 
 
-def _matrix_cells(g: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
-    """All cells of square result matrices: row label, column label, cell text.
-
-    Matrix column j's away team is the label of body row j; headers are ignored.
-    Pairs with equal labels are dropped (a NULL label equals nothing).
-    """
-    cells = F.inline(F.expr(_MATRIX))
-    out = g.where("_square").select("grid_id", *of, cells)
-    return out.where(F.coalesce(F.col("local") != F.col("away"), F.lit(True)))
-
-
-def normalise_results(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+def results_outcomes(grids: DataFrame, of: Sequence[str] = ("season",), on_bad: str = "reject") -> DataFrame:
     """One row per match of every accepted results matrix.
 
-    A cell that is NULL, has no en dash or has a side that is not an integer
-    becomes ``0–0`` with no goals; otherwise the text is kept and both sides are
-    parsed. Duplicated grids give duplicated rows.
+    Matrix column j's away team is the label of body row j; headers are ignored. Pairs with
+    equal labels are dropped (a NULL label equals nothing). A cell that is NULL, has no en
+    dash or has a side that is not an integer becomes ``0–0`` with no goals; otherwise the
+    text is kept and both sides are parsed. Duplicated grids give duplicated rows.
     """
-    cells = _matrix_cells(_results_grids(grids), of)
-    ok = F.expr(_score_ok("cell"))
-    return cells.select(
-        "local", "away",
-        F.when(ok, F.col("cell")).otherwise(F.lit(f"0{EN_DASH}0")).alias("result"),
-        F.when(ok, F.expr(_score_side("cell", 0))).otherwise(F.lit(0).cast("bigint")).alias("local_goals"),
-        F.when(ok, F.expr(_score_side("cell", 1))).otherwise(F.lit(0).cast("bigint")).alias("away_goals"),
-        *of)
+    cells = _outcomes(grids, "results", _results_reason(), F.expr(_MATRIX), of, on_bad).where(
+        F.coalesce(F.col("x.local") != F.col("x.away"), F.lit(True)))
+    ok, zero = F.expr(_score_ok("x.cell")), F.lit(0).cast("bigint")
+    return _typed(cells, {
+        "local": F.col("x.local"), "away": F.col("x.away"), "result": F.when(ok, F.col("x.cell")).otherwise(f"0{EN_DASH}0"),
+        "local_goals": F.when(ok, F.expr(_score_side("x.cell", 0))).otherwise(zero),
+        "away_goals": F.when(ok, F.expr(_score_side("x.cell", 1))).otherwise(zero)}, of)
 
 
-def results_rejects(grids: DataFrame) -> DataFrame:
-    return _reject(_results_grids(grids), ~F.col("_square"), "not_square")
+def normalise_results(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+    return _accepted(results_outcomes(grids, of), MATCH_COLUMNS, of)
 
 
 def score_default_report(grids: DataFrame) -> DataFrame:
     """Matrix cells that became a goalless draw because they could not be read."""
-    cells = _matrix_cells(_results_grids(grids))
-    return (cells.where(~F.expr(_score_ok("cell")))
-            .select("grid_id", "season", "local", "away", F.col("cell").alias("raw")))
+    cells = _outcomes(grids, "results", _results_reason(), F.expr(_MATRIX), ["season"], "reject").where("reason IS NULL")
+    return cells.where(F.coalesce(F.col("x.local") != F.col("x.away"), F.lit(True)) & ~F.expr(_score_ok("x.cell"))).select(
+        "grid_id", "season", "x.local", "x.away", F.col("x.cell").alias("raw"))
 
 
 # ---- standings --------------------------------------------------------------------------
@@ -126,18 +136,24 @@ def standings_layout_choice(grids: DataFrame) -> DataFrame:
                     layout.alias("layout"), (F.size("header") >= 12).alias("wide"))
 
 
-def _standings_prepared(grids: DataFrame) -> DataFrame:
-    g = grids.where(F.col("kind") == "classification").withColumn("_pts", _pts_index())
-    # Indexes of pl, w, d, l, f, a: 3..8 in layout A, else 2..7.
-    g = g.withColumn("_base", F.when(F.col("_pts") == 2, F.lit(3)).otherwise(F.lit(2)))
+def _standings_places(grids: DataFrame) -> DataFrame:
+    """``_pts``: where the points are. ``_base``: where pl, w, d, l, f, a start, 3 in layout A, else 2."""
+    g = grids.withColumn("_pts", _pts_index())
+    return g.withColumn("_base", F.when(F.col("_pts") == 2, F.lit(3)).otherwise(F.lit(2)))
+
+
+def _standings_reason() -> Column:
     numbers_ok = F.expr(
         "forall(body, r -> " + " AND ".join(
             [_is_int("get(r, 0)"), "regexp_substr(get(r, _pts), '[0-9]+') IS NOT NULL"]
             + [_is_int(f"get(r, _base + {k})") for k in range(6)]) + ")")
-    return g.withColumn("_numbers_ok", numbers_ok)
+    return F.when(F.col("_pts").isNull(), "no_layout").when(~numbers_ok, "bad_number")
 
 
-def normalise_standings(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+STANDINGS_COLUMNS = ["position", "pts", "pl", "w", "d", "l", "f", "a", "team"]
+
+
+def standings_outcomes(grids: DataFrame, of: Sequence[str] = ("season",), on_bad: str = "reject") -> DataFrame:
     """Typed standings rows from every accepted standings grid.
 
     The layout is picked by where the points header sits. Team text is cut at
@@ -145,25 +161,18 @@ def normalise_standings(grids: DataFrame, of: Sequence[str] = ("season",)) -> Da
     their first run of digits (the sign is lost); the other numbers must be
     integers or the whole grid is rejected.
     """
-    g = _standings_prepared(grids).where(F.col("_pts").isNotNull() & F.col("_numbers_ok"))
-    markers = STANDINGS_TEAM_MARKERS
-    team = "substring_index(get(r, 1), ' [', 1)"
-    for m in markers:
-        team = f"replace({team}, '{m}', '')"
-    fields = ", ".join(
-        [f"'position', {_as_int('get(r, 0)')}",
-         "'pts', try_cast(regexp_substr(get(r, _pts), '[0-9]+') AS BIGINT)"]
-        + [f"'{name}', {_as_int(f'get(r, _base + {k})')}"
-           for k, name in enumerate(["pl", "w", "d", "l", "f", "a"])]
-        + [f"'team', {team}"])
-    rows = g.select(F.expr(f"inline(transform(body, r -> named_struct({fields})))"), *of)
-    return rows.select("position", "pts", "pl", "w", "d", "l", "f", "a", "team", *of)
-
-
-def standings_rejects(grids: DataFrame) -> DataFrame:
-    g = _standings_prepared(grids)
-    return _reject(g, F.col("_pts").isNull(), "no_layout").unionByName(
-        _reject(g, F.col("_pts").isNotNull() & ~F.col("_numbers_ok"), "bad_number"))
+    cells = F.expr("transform(body, r -> named_struct('position', get(r, 0), 'pts', get(r, _pts), 'team', get(r, 1), "
+                   + ", ".join(f"'{name}', get(r, _base + {k})" for k, name in enumerate(STANDINGS_COLUMNS[2:8])) + "))")
+    rows = _outcomes(_standings_places(grids), "classification", _standings_reason(), cells, of, on_bad)
+    team = "substring_index(x.team, ' [', 1)"
+    for marker in STANDINGS_TEAM_MARKERS:
+        team = f"replace({team}, '{marker}', '')"
+    numbers = {c: F.expr(_as_int(f"x.{c}")) for c in STANDINGS_COLUMNS[:8]}
+    return _typed(rows, {**numbers, "pts": F.expr("try_cast(regexp_substr(x.pts, '[0-9]+') AS BIGINT)"), "team": F.expr(team)}, of)
+
+
+def normalise_standings(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+    return _accepted(standings_outcomes(grids, of), STANDINGS_COLUMNS, of)
 
 
 # ---- results matrix embedded in wide standings ---------------------------------------------
@@ -171,47 +180,49 @@ def standings_rejects(grids: DataFrame) -> DataFrame:
 EMBEDDED_FIRST_COLUMN = 12
 
 
-def _embedded_prepared(grids: DataFrame) -> DataFrame:
-    g = grids.where((F.col("kind") == "classification") & (F.size("header") >= EMBEDDED_FIRST_COLUMN))
-    g = g.withColumn("_home", F.array_position("header", "Equipo").cast("int") - 1)
+def _embedded_places(grids: DataFrame) -> DataFrame:
+    """``_home``: where the home team is. ``_cells``: the matrix in page order, if it is one."""
+    g = grids.withColumn("_home", F.array_position("header", "Equipo").cast("int") - 1)
     g = g.withColumn("_width", F.size("header") - EMBEDDED_FIRST_COLUMN)
-    g = g.withColumn("_square", F.col("_width") == F.size("body"))
     cells = F.expr(f"""flatten(transform(body, r -> transform(slice(r, {EMBEDDED_FIRST_COLUMN + 1}, _width),
                         (c, j) -> named_struct('local', get(r, _home), 'away', get(get(body, j), 1),
                                                'cell', c))))""")
-    g = g.withColumn("_cells", F.when((F.col("_home") >= 0) & F.col("_square"), cells))
-    # Cells of distinct teams must all be readable scores.
-    all_ok = F.expr(f"forall(_cells, x -> coalesce(x.local = x.away, false) OR {_score_ok('x.cell')})")
-    return g.withColumn("_scores_ok", all_ok)
+    fits = (F.col("_width") >= 0) & (F.col("_home") >= 0) & (F.col("_width") == F.size("body"))
+    return g.withColumn("_cells", F.when(fits, cells))
 
 
-def embedded_match_results(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+def _embedded_reason() -> Column:
+    """Why a wide standings grid gives no matches; cells of distinct teams must all be readable scores."""
+    scores_ok = F.expr(f"forall(_cells, x -> coalesce(x.local = x.away, false) OR {_score_ok('x.cell')})")
+    return F.when(F.col("_home") < 0, "no_equipo").when(F.col("_width") != F.size("body"), "not_square").when(~scores_ok, "bad_score")
+
+
+def embedded_outcomes(grids: DataFrame, of: Sequence[str] = ("season",), on_bad: str = "reject") -> DataFrame:
     """Match rows from the results matrix appended to wide standings grids.
 
     Cells 12 onward of each body row form the matrix; the home team is the cell
     under the ``Equipo`` header and matrix column j's away team is cell 1 of
     body row j. Names keep their markers. Any unreadable score rejects the grid.
     """
-    g = _embedded_prepared(grids).where(F.col("_scores_ok"))
-    cells = g.select(*of, F.inline("_cells")).where(
-        F.coalesce(F.col("local") != F.col("away"), F.lit(True)))
-    return cells.select("local", "away", F.col("cell").alias("result"),
-                        F.expr(_score_side("cell", 0)).alias("local_goals"),
-                        F.expr(_score_side("cell", 1)).alias("away_goals"), *of)
+    wide = _embedded_places(grids.where(F.size("header") >= EMBEDDED_FIRST_COLUMN))
+    cells = _outcomes(wide, "classification", _embedded_reason(), F.col("_cells"), of, on_bad).where(
+        F.coalesce(F.col("x.local") != F.col("x.away"), F.lit(True)))
+    return _typed(cells, {
+        "local": F.col("x.local"), "away": F.col("x.away"), "result": F.col("x.cell"),
+        "local_goals": F.expr(_score_side("x.cell", 0)), "away_goals": F.expr(_score_side("x.cell", 1))}, of)
 
 
-def embedded_rejects(grids: DataFrame) -> DataFrame:
-    g = _embedded_prepared(grids)
-    no_equipo = F.col("_home") < 0
-    return reduce(DataFrame.unionByName, [
-        _reject(g, no_equipo, "no_equipo"),
-        _reject(g, ~no_equipo & ~F.col("_square"), "not_square"),
-        _reject(g, ~no_equipo & F.col("_square") & ~F.col("_scores_ok"), "bad_score")])
+def embedded_match_results(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+    return _accepted(embedded_outcomes(grids, of), MATCH_COLUMNS, of)
 
 
-def union_match_results(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+def union_outcomes(grids: DataFrame, of: Sequence[str] = ("season",), on_bad: str = "reject") -> DataFrame:
     """Matrix results and embedded results together, without de-duplication."""
-    return normalise_results(grids, of).unionByName(embedded_match_results(grids, of))
+    return results_outcomes(grids, of, on_bad).unionByName(embedded_outcomes(grids, of, on_bad))
+
+
+def union_match_results(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+    return _accepted(union_outcomes(grids, of), MATCH_COLUMNS, of)
 
 
 def match_history(grids: DataFrame, of: Sequence[str]) -> DataFrame:
@@ -221,9 +232,10 @@ def match_history(grids: DataFrame, of: Sequence[str]) -> DataFrame:
     several copies of a match, one with goals wins, then that of the results table,
     then the first on the page. An unreadable score rejects neither its grid nor its match.
     """
-    embedded = _embedded_prepared(grids).where(F.col("_cells").isNotNull()).select(
+    wide = grids.where((F.col("kind") == "classification") & (F.size("header") >= EMBEDDED_FIRST_COLUMN))
+    embedded = _embedded_places(wide).where(F.col("_cells").isNotNull()).select(
         *of, F.lit(True).alias("embedded"), F.posexplode("_cells").alias("at", "x"))
-    matrix = _results_grids(grids).where("_square").select(
+    matrix = grids.where((F.col("kind") == "results") & _results_reason().isNull()).select(
         *of, F.lit(False).alias("embedded"), F.posexplode(F.expr(_MATRIX)).alias("at", "x"))
     cells = matrix.unionByName(embedded).select(
         *of, "embedded", "at", canonical_team("x.local").alias("local"), canonical_team("x.away").alias("away"),
@@ -238,40 +250,40 @@ def match_history(grids: DataFrame, of: Sequence[str]) -> DataFrame:
 
 # ---- positions by matchday ---------------------------------------------------------------
 
-def _positions_prepared(grids: DataFrame) -> DataFrame:
-    g = grids.where(F.col("kind") == "historical_position")
+def _positions_reason() -> Column:
     ok = F.expr(f"""forall(body, r -> coalesce(get(r, 0) = '{BANNER_TEAM}', false)
                       OR forall(slice(r, 2, greatest(size(r) - 1, 0)),
                                 c -> c IS NULL OR {_is_int("replace(c, '*', '')")}))""")
-    return g.withColumn("_numbers_ok", ok)
+    return F.when(~ok, "bad_number")
 
 
-def normalise_positions(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+POSITION_COLUMNS = ["team", "fixture", "position"]
+
+
+def positions_outcomes(grids: DataFrame, of: Sequence[str] = ("season",), on_bad: str = "reject") -> DataFrame:
     """One row per team and matchday, matchdays numbered by column order.
 
     Body cell 0 is the team (kept as captured); cells 1..k are matchdays 1..k
     whatever the header says. Asterisks are removed; a blank cell is -1; the
     banner row is skipped; any other unreadable cell rejects the grid.
     """
-    g = _positions_prepared(grids).where("_numbers_ok")
-    rows = g.select(*of, F.explode("body").alias("r")).where(
-        F.coalesce(F.get(F.col("r"), 0) != BANNER_TEAM, F.lit(True)))
-    cells = rows.select(F.get(F.col("r"), 0).alias("team"), *of,
-                        F.posexplode(F.expr("slice(r, 2, greatest(size(r) - 1, 0))")).alias("i", "c"))
-    return cells.select(
-        "team", (F.col("i") + 1).cast("bigint").alias("fixture"),
-        F.coalesce(F.expr(_as_int("replace(c, '*', '')")), F.lit(-1).cast("bigint")).alias("position"),
-        *of)
+    cells = F.expr(f"""flatten(transform(filter(body, r -> coalesce(get(r, 0) != '{BANNER_TEAM}', true)),
+        r -> transform(slice(r, 2, greatest(size(r) - 1, 0)), (c, j) -> named_struct('team', get(r, 0), 'fixture', j + 1, 'cell', c))))""")
+    rows = _outcomes(grids, "historical_position", _positions_reason(), cells, of, on_bad)
+    return _typed(rows, {
+        "team": F.col("x.team"), "fixture": F.col("x.fixture").cast("bigint"),
+        "position": F.coalesce(F.expr(_as_int("replace(x.cell, '*', '')")), F.lit(-1).cast("bigint"))}, of)
 
 
-def positions_rejects(grids: DataFrame) -> DataFrame:
-    return _reject(_positions_prepared(grids), ~F.col("_numbers_ok"), "bad_number")
+def normalise_positions(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+    return _accepted(positions_outcomes(grids, of), POSITION_COLUMNS, of)
 
 
 # ---- scorers -----------------------------------------------------------------------------
 
-def _scorers_prepared(grids: DataFrame) -> DataFrame:
-    g = grids.where(F.col("kind") == "scorers").withColumn("_w", F.size("header"))
+def _scorers_places(grids: DataFrame) -> DataFrame:
+    """``_w``: columns of the table. ``_goals``, ``_player``: where goals and players are."""
+    g = grids.withColumn("_w", F.size("header"))
     col2_int = F.expr(f"forall(body, r -> {_is_int('get(r, 2)')})")
     goals_idx = (F.when(F.col("_w") == 3, F.lit(2))
                  .when((F.col("_w") >= 4) & col2_int
@@ -284,13 +296,20 @@ def _scorers_prepared(grids: DataFrame) -> DataFrame:
 
 def scorers_layout_choice(grids: DataFrame) -> DataFrame:
     """Which columns of each scorers grid hold the player and the goals."""
-    g = _scorers_prepared(grids)
+    g = _scorers_places(grids.where(F.col("kind") == "scorers"))
     return g.select("grid_id", F.col("_w").cast("int").alias("width"),
                     F.col("_goals").cast("int").alias("goals_index"),
                     F.col("_player").cast("int").alias("player_index"))
 
 
-def normalise_scorers(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+def _scorers_reason() -> Column:
+    return F.when(F.col("_goals").isNull(), "too_narrow")
+
+
+SCORER_COLUMNS = ["player", "goals"]
+
+
+def scorers_outcomes(grids: DataFrame, of: Sequence[str] = ("season",), on_bad: str = "reject") -> DataFrame:
     """Player, goals and page-order rank from every accepted scorers grid.
 
     Three-column tables read goals from cell 2 after removing ``[1]``, as a
@@ -298,7 +317,6 @@ def normalise_scorers(grids: DataFrame, of: Sequence[str] = ("season",)) -> Data
     chosen goals column. Rows without goals are dropped and the rest are ranked
     1..k in page order, ties included.
     """
-    g = _scorers_prepared(grids).where(F.col("_goals").isNotNull())
     narrow = (f"CASE WHEN replace(get(r, 2), '[1]', '') RLIKE '{_DEC}' "
               f"THEN try_cast(try_cast(trim(replace(get(r, 2), '[1]', '')) AS DOUBLE) AS BIGINT) END")
     wide = "try_cast(regexp_substr(get(r, _goals), '[0-9]+') AS BIGINT)"
@@ -306,9 +324,12 @@ def normalise_scorers(grids: DataFrame, of: Sequence[str] = ("season",)) -> Data
                         'player', get(r, _player),
                         'goals', CASE WHEN _w = 3 THEN {narrow} ELSE {wide} END)),
                       x -> x.goals IS NOT NULL)""")
-    ranked = g.select(*of, F.posexplode(items).alias("i", "x"))
-    return ranked.select(F.col("x.player").alias("player"), F.col("x.goals").alias("goals"),
-                         *of, (F.col("i") + 1).cast("bigint").alias("real_position"))
+    rows = _outcomes(_scorers_places(grids), "scorers", _scorers_reason(), items, of, on_bad)
+    return _typed(rows, {"player": F.col("x.player"), "goals": F.col("x.goals"), "real_position": (F.col("i") + 1).cast("bigint")}, of)
+
+
+def normalise_scorers(grids: DataFrame, of: Sequence[str] = ("season",)) -> DataFrame:
+    return _accepted(scorers_outcomes(grids, of), SCORER_COLUMNS, [*of, "real_position"])
 
 
 def scorer_rates(grids: DataFrame, player: str = "Jugador", goals: str = "Goles", team: str = "Equipo",
@@ -335,16 +356,21 @@ def scorer_rates(grids: DataFrame, player: str = "Jugador", goals: str = "Goles"
     return out.withColumn("goals_per_match", F.col("goals") / F.nullif("matches", F.lit(0)))
 
 
-def scorers_rejects(grids: DataFrame) -> DataFrame:
-    g = _scorers_prepared(grids)
-    return _reject(g, F.col("_goals").isNull(), "too_narrow")
-
-
 def grid_reject_report(grids: DataFrame) -> DataFrame:
-    """Every grid a normaliser refuses, with the reason, instead of a failed run."""
-    return reduce(DataFrame.unionByName, [
-        standings_rejects(grids), results_rejects(grids), embedded_rejects(grids),
-        positions_rejects(grids), scorers_rejects(grids)])
+    """Every grid a normaliser refuses, with the reason, instead of a failed run.
+
+    The tables are read once. A wide standings grid can be refused for its standings and
+    for its matrix, and then has two rows.
+    """
+    def of(kind: str, reason: Column, also: Column | None = None) -> Column:
+        return F.when((F.col("kind") == kind) & (F.lit(True) if also is None else also), reason)
+
+    g = _scorers_places(_embedded_places(_standings_places(grids)))
+    reasons = F.array_compact(F.array(
+        of("classification", _standings_reason()), of("results", _results_reason()),
+        of("classification", _embedded_reason(), F.size("header") >= EMBEDDED_FIRST_COLUMN),
+        of("historical_position", _positions_reason()), of("scorers", _scorers_reason())))
+    return g.select("grid_id", "kind", "season", F.explode(reasons).alias("reason"))
 
 
 # ---- column types and duplicates -----------------------------------------------------------
