@@ -194,6 +194,18 @@ def parse_fetches(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("tables", F.concat(*[_kept_tables(k) for k in KINDS]))
 
 
+def _leagues(latest: DataFrame) -> DataFrame:
+    """(url, competition) of every season page, from the latest fetches (url, title, targets)."""
+    links = latest.select(F.explode("targets").alias("target"), F.struct("url", F.coalesce("title", "url").alias("name")).alias("index"))
+    return links.groupBy(F.col("target").alias("url")).agg(F.min("index")["name"].alias("competition"))
+
+
+def latest_parsed(fetches: DataFrame, columns: list[str]) -> DataFrame:
+    """The latest of the parsed fetches of each URL."""
+    best = F.max_by(F.struct(*columns), F.struct("fetched_at", "page_id"))
+    return fetches.where("url IS NOT NULL").groupBy("url").agg(best.alias("p")).select("url", "p.*")
+
+
 def season_tables(fetches: DataFrame) -> DataFrame:
     """The kept tables of every season page, given all parsed fetches so far.
 
@@ -201,16 +213,18 @@ def season_tables(fetches: DataFrame) -> DataFrame:
     to; ``competition`` is the title of that index page (its URL if it has none), of the
     smallest URL if there are several.
     """
-    best = F.max_by(F.struct("page_id", "title", "targets", "tables"), F.struct("fetched_at", "page_id"))
-    # Both sides of the join below need a URL. Asking for it here keeps their plans equal,
-    # so Spark parses and shuffles the fetches once.
-    latest = fetches.where("url IS NOT NULL").groupBy("url").agg(best.alias("p")).select("url", "p.*")
-    links = latest.select(F.explode("targets").alias("target"), F.struct("url", F.coalesce("title", "url").alias("name")).alias("index"))
-    leagues = links.groupBy(F.col("target").alias("url")).agg(F.min("index")["name"].alias("competition"))
-    return latest.join(leagues, "url").select(
+    # Both sides of the join read the same plan, so Spark parses and shuffles the fetches once.
+    latest = latest_parsed(fetches, ["page_id", "title", "targets", "tables"])
+    return latest.join(_leagues(latest), "url").select(
         "url", season_label("url").alias("season"), "competition", "page_id", F.inline("tables"))
 
 
+def season_pages(fetches: DataFrame) -> DataFrame:
+    """(url, season, competition, page_id) of every season page, without reading any table."""
+    latest = latest_parsed(fetches, ["page_id", "title", "targets"])
+    return latest.join(_leagues(latest), "url").select("url", season_label("url").alias("season"), "competition", "page_id")
+
+
 def extract_season_tables(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Standings, results, positions and scorers tables of every season page.
 

@@ -1,21 +1,22 @@
 """The league warehouse: four catalog tables, by-name loads that skip files
 already loaded, and a keyed merge of standings.
 
-Tables are Parquet catalog tables at a location under a warehouse root. A load
-reads the staged records, picks fields by name, casts them to the table's
-types and appends; the names of loaded files go to a small load log next to
-the tables, so a rerun over the same files adds nothing.
+A load reads the staged records, picks fields by name, casts them to the table's
+types and adds them as one more folder. Every row keeps the name of its staged file, so
+rows and the list of loaded files are one thing: a commit record makes both visible at
+once, and a rerun over the same files adds nothing.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaguelake.functions.names import LEAGUE
+from leaguelake.plans import commits
 from leaguelake.session import path_exists
 
 # Warehouse tables: name -> ordered (column, SQL type). The league columns
@@ -37,70 +38,39 @@ TABLES = {
         ("goals", "BIGINT"), ("season", "STRING"), ("real_position", "BIGINT")],
 }
 
-LOAD_LOG = "_loaded_files"
-
-
 def create_database(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
 
 
-def create_table(spark: SparkSession, database: str, root: str, table: str) -> str:
-    """Create a warehouse table if absent; returns its qualified name."""
-    cols = ", ".join(f"`{c}` {t}" for c, t in TABLES[table])
-    name = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-              f"LOCATION '{root}/{table}'")
-    return name
-
-
-def _create_log(spark: SparkSession, database: str, root: str) -> str:
-    name = f"`{database}`.`{LOAD_LOG}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (`table_name` STRING, `file_name` STRING, "
-              f"`loaded_at` TIMESTAMP) USING parquet LOCATION '{root}/{LOAD_LOG}'")
-    return name
-
-
-def by_name(records: DataFrame, table: str) -> DataFrame:
-    """Pick the table's fields from staged records by name and cast them.
+def by_name_columns(records: DataFrame, table: str) -> list[Column]:
+    """The table's fields, picked from staged records by name and cast.
 
     Extra fields are ignored; a field missing from the records becomes NULL.
     """
     present = set(records.columns)
-    return records.select(*[
-        (F.col(c) if c in present else F.lit(None)).cast(t.lower()).alias(c)
-        for c, t in TABLES[table]])
+    return [(F.col(c) if c in present else F.lit(None)).cast(t.lower()).alias(c) for c, t in TABLES[table]]
 
 
 def load_table(spark: SparkSession, records: DataFrame, database: str, root: str,
                table: str) -> str:
     """Create ``table`` if absent and append the records of files not yet loaded.
 
-    Files already named in the load log are skipped (a left anti join on the
-    file name, planned as a broadcast only when the log is small enough at run
-    time). The rows are appended first and the file names logged after.
+    Loaded files are those that the table's rows name. Records without a file name count as
+    those of one file. A load that stops anywhere leaves the table as it was and can be
+    repeated.
     """
     create_database(spark, database, root)
-    name = create_table(spark, database, root, table)
-    log = _create_log(spark, database, root)
-    done = spark.table(log).where(F.col("table_name") == table).select("file_name")
-    new = records.join(done, "file_name", "left_anti")
-    # Cut the lineage to the log before writing to it: the rows to load are
-    # fixed in the shared checkpoint folder, then table and log are appended.
-    new = new.checkpoint(eager=True)
-    by_name(new, table).write.insertInto(name)
-    files = new.select("file_name").distinct()
-    (files.select(F.lit(table).alias("table_name"), "file_name",
-                  F.current_timestamp().alias("loaded_at"))
-     .write.insertInto(log))
-    return name
-
-
-def replace_table(spark: SparkSession, records: DataFrame, database: str, root: str,
-                  table: str) -> str:
-    """Create ``table`` if absent and make ``records`` its whole content."""
-    create_database(spark, database, root)
-    name = create_table(spark, database, root, table)
-    by_name(records, table).write.insertInto(name, overwrite=True)
+    fields = [*TABLES[table], ("file_name", "STRING")]
+    schema = ", ".join(f"{c} {t}" for c, t in fields)
+    before = commits.current(spark, root)
+    done = commits.read(spark, before, table, schema).select(F.col("file_name").alias("done")).distinct()
+    new = records.join(done, F.col("file_name").eqNullSafe(F.col("done")), "left_anti")
+    rows = new.select(*by_name_columns(new, table), F.col("file_name").cast("string").alias("file_name"))
+    parts = commits.added(spark, root, before, table, rows)
+    whole = commits.read(spark, commits.Record(tables={table: parts}), table, schema)
+    now = commits.commit(spark, root, before, {table: commits.merged(spark, root, table, parts, whole)})
+    name = f"`{database}`.`{table}`"
+    commits.publish(spark, root, now, table, name, TABLES[table])
     return name
 
 
@@ -162,11 +132,6 @@ def _current_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
     return (last["number"], last["version"]) if last else (0, None)
 
 
-def typed_files(df: DataFrame, path: str) -> None:
-    """Write a curated table as Parquet in its declared column order and types."""
-    df.write.mode("overwrite").parquet(path)
-
-
 UPSERT_STANDINGS_SQL = """
 SELECT competition, division_group, season, team, position, pts, pl, w, d, l, f, a, written_at
 FROM (SELECT *, row_number() OVER (PARTITION BY competition, division_group, season, team

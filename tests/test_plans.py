@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck
 from leaguelake import jobs
-from leaguelake.plans import build, raw_store, warehouse
+from leaguelake.plans import build, commits, raw_store, warehouse
 from leaguelake.session import fresh_dir
 from leaguelake.sources.tables import CRAWL_PAGES, read_table
 
@@ -107,4 +107,56 @@ def test_refresh_in_any_order_equals_one_load(spark):
         assert [tuple(r) for r in out.collect()] == want
         stored = spark.table(f"{database}.scorers").orderBy("real_position").collect()
         assert [(r["competition"], r["season"], r["goals"]) for r in stored] == [("La Liga", "1970-71", n) for n in (9, 8, 7, 6)]
-        assert [r["url"] for r in spark.read.parquet(f"{root}/failed_urls").collect()] == ["https://x.test/Gone"]
+        assert [r["url"] for r in build.failed_urls(spark, root).collect()] == ["https://x.test/Gone"]
+
+
+def test_refresh_writes_only_changed_seasons(spark):
+    # All pages are made up for the test.
+    links = "".join(f'<tr><td><a href="/Liga_{s}">{s}</a></td></tr>' for s in ("1970-71", "1971-72"))
+    pages = [
+        made_up_page(1, "https://x.test/Liga", f'<h1>Liga</h1><table class="sortable col2izq col3izq">{links}</table>', 1),
+        made_up_page(2, "https://x.test/Liga_1970-71", made_up_scorers(9, 8), 2),
+        made_up_page(3, "https://x.test/Liga_1971-72", made_up_scorers(7, 6, 5), 2),
+    ]
+    root, database = fresh_dir(spark, "refresh-test"), f"t_{uuid.uuid4().hex[:8]}"
+    build.refresh_league_warehouse(spark, spark.createDataFrame(pages, CRAWL_PAGES), root, database)
+    first = commits.current(spark, root)
+    batch = spark.createDataFrame([made_up_page(4, "https://x.test/Liga_1971-72", made_up_scorers(7, 6, 6), 3)], CRAWL_PAGES)
+    build.refresh_league_warehouse(spark, batch, root, database)
+    second = commits.current(spark, root)
+    for table in ("raw", "scorers"):
+        before, after = first.tables[table], second.tables[table]
+        assert before.keys() == after.keys() and len(before) == 2 and sum(before[part] != after[part] for part in before) == 1
+    assert sorted(r["goals"] for r in spark.table(f"{database}.scorers").collect()) == [6, 6, 7, 8, 9]
+    # The earlier state can still be read, and a repeated batch writes no season.
+    assert sorted(r["goals"] for r in build.read_table(spark, root, "scorers", first).collect()) == [5, 6, 7, 8, 9]
+    build.refresh_league_warehouse(spark, batch, root, database)
+    assert all(commits.current(spark, root).tables[t] == second.tables[t] for t in ("raw", "scorers", "fetches"))
+    # After many batches there are no more folders to read than after a few.
+    for k in range(commits.MOST_FOLDERS + 1):
+        build.refresh_league_warehouse(spark, spark.createDataFrame([made_up_page(10 + k, "https://x.test/Other", "<p>", 4)], CRAWL_PAGES), root, database)
+    assert len(commits.current(spark, root).tables["fetches"]) <= commits.MOST_FOLDERS
+    assert commits.current(spark, root).tables["scorers"] == second.tables["scorers"]
+
+
+def test_stopped_load_can_be_repeated(spark, monkeypatch):
+    root, database = fresh_dir(spark, "load-test"), f"t_{uuid.uuid4().hex[:8]}"
+    rows = [("Liga", "a", 3, "f1"), ("Liga", "b", 2, None), ("Liga", "c", 1, None)]
+    staged = spark.createDataFrame(rows, "competition string, player string, goals long, file_name string")
+
+    def stop(*_):
+        raise RuntimeError("stopped between the rows and the record")
+
+    with monkeypatch.context() as m:
+        m.setattr(commits, "commit", stop)
+        try:
+            warehouse.load_table(spark, staged, database, root, "scorers")
+        except RuntimeError:
+            pass
+    for _ in range(2):
+        name = warehouse.load_table(spark, staged, database, root, "scorers")
+        assert sorted(r["player"] for r in spark.table(name).collect()) == ["a", "b", "c"]
+    for k in range(commits.MOST_FOLDERS + 2):
+        warehouse.load_table(spark, staged.limit(1).withColumn("file_name", F.lit(f"n{k}")), database, root, "scorers")
+    assert spark.table(name).count() == 3 + commits.MOST_FOLDERS + 2
+    assert len(commits.current(spark, root).tables["scorers"]) <= commits.MOST_FOLDERS
