@@ -188,30 +188,52 @@ def _grids(spark, data_dir):
     return _t(spark, data_dir, "raw_grids")
 
 
+def _curated(spark, data_dir, table, outcomes, columns):
+    """Typed rows of all captured grids, read back from their store, which also holds the quarantine."""
+    from leaguelake.plans import releases
+    from leaguelake.session import fresh_dir
+
+    typed, _ = releases.curate(_grids(spark, data_dir), fresh_dir(spark, "curated"), table, outcomes)
+    return typed.select(*columns)
+
+
 def normalise_standings(spark, data_dir):
-    return grids.normalise_standings(_grids(spark, data_dir))
+    return _curated(spark, data_dir, "historical_classification", grids.standings_outcomes, [*grids.STANDINGS_COLUMNS, "season"])
 
 
 def normalise_results(spark, data_dir):
-    return grids.normalise_results(_grids(spark, data_dir))
+    return _curated(spark, data_dir, "results", grids.results_outcomes, [*grids.MATCH_COLUMNS, "season"])
 
 
 def normalise_positions(spark, data_dir):
-    return grids.normalise_positions(_grids(spark, data_dir))
+    return _curated(spark, data_dir, "historical_positions", grids.positions_outcomes, [*grids.POSITION_COLUMNS, "season"])
 
 
 def normalise_scorers(spark, data_dir):
-    return grids.normalise_scorers(_grids(spark, data_dir))
+    return _curated(spark, data_dir, "scorers", grids.scorers_outcomes, [*grids.SCORER_COLUMNS, "season", "real_position"])
 
 
 def embedded_match_results(spark, data_dir):
-    return grids.embedded_match_results(_grids(spark, data_dir))
+    return _curated(spark, data_dir, "results", grids.embedded_outcomes, [*grids.MATCH_COLUMNS, "season"])
 
 
 def union_match_results(spark, data_dir):
     return grids.union_match_results(_grids(spark, data_dir))
 
 
+def publish_league_tables(spark, data_dir, times=("2024-03-21 00:00:00", None)):
+    """One release of the league tables for each time, from the tables captured before it."""
+    from pyspark.sql import functions as F
+
+    from leaguelake.plans import releases
+    from leaguelake.session import fresh_dir
+
+    root, captured = fresh_dir(spark, "releases"), grids.dedupe_raw_grids(_grids(spark, data_dir)).checkpoint()
+    for time in times:
+        releases.publish_release(captured.where(F.col("captured_at") < F.lit(time).cast("timestamp")) if time else captured, root)
+    return releases.release_report(spark, root)
+
+
 def standings_layout_choice(spark, data_dir):
     return grids.standings_layout_choice(_grids(spark, data_dir))
 
@@ -299,6 +321,14 @@ def extract_season_tables(spark, data_dir):
     return crawl.extract_season_tables(_pages(spark, data_dir), spark.sparkContext.defaultParallelism)
 
 
+def season_grounds(spark, data_dir):
+    return crawl.season_grounds(_spread_pages(spark, data_dir))
+
+
+def season_table_revisions(spark, data_dir):
+    return crawl.season_table_revisions(_spread_pages(spark, data_dir))
+
+
 def match_history_from_pages(spark, data_dir):
     tables = crawl.season_tables(crawl.parse_fetches(_spread_pages(spark, data_dir)))
     labelled = tables.withColumn("season", crawl.full_season_label("url"))

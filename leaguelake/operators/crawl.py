@@ -7,16 +7,15 @@ links. The HTML is parsed once per page by ``mapInArrow``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaguelake.functions.names import canonical_team
 from leaguelake.sources import html as H
 
-KINDS = ["scorers", "results", "historical_position", "classification"]
-
-
 def is_usable() -> Column:
     """Whether a fetch returned a page: status 200 with a body. Never NULL."""
     return F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("html").isNotNull()
@@ -79,7 +78,7 @@ def season_label_from_url(pages: DataFrame) -> DataFrame:
 
 
 def index_season_links(pages: DataFrame) -> DataFrame:
-    """Season links of every usable fetch of a competition index page."""
+    """Season links of every usable fetch of a competition index page. Malformed links have no target."""
     candidates = usable(pages).where(F.col("html").contains(H.INDEX_CLASS_PREFIX)) \
                               .select("page_id", "url", "html")
     return candidates.mapInArrow(H.links_batches, H.LINKS_SCHEMA)
@@ -92,7 +91,7 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
 
 
 def _latest_index_links(pages: DataFrame) -> DataFrame:
-    return index_season_links(pages).join(latest_fetches(pages), "page_id", "left_semi")
+    return index_season_links(pages).where("target IS NOT NULL").join(latest_fetches(pages), "page_id", "left_semi")
 
 
 def follow_season_links(pages: DataFrame) -> DataFrame:
@@ -132,29 +131,44 @@ def html_table_grids(pages: DataFrame) -> DataFrame:
     return parse_tables(usable(pages)).select("page_id", "table_idx", "header", "body")
 
 
-def _kind_rules(probe: Callable[[str], Column]) -> dict[str, Column]:
-    """For each kind, whether a table's markup qualifies for it.
+Probe = Callable[[str], Column]
+
+
+@dataclass(frozen=True)
+class TableRule:
+    """A kind of table to look for: whether a table qualifies, given a function that returns its
+    markup probes and grid by name, and which ones of a page are kept: first, last or all."""
+
+    test: Callable[[Probe], Column]
+    keep: str = "first"
+
+
+def mentions(probe: Column, text: str) -> Column:
+    return F.coalesce(probe.contains(text), F.lit(False))
+
+
+def header_is(*texts: str) -> Callable[[Probe], Column]:
+    """Tables whose header has exactly these texts, in this order and any letter case."""
+    wanted = F.array(*[F.lower(F.lit(text)) for text in texts])
+    return lambda probe: F.transform(probe("header"), F.lower).eqNullSafe(wanted)
 
-    scorers: the third-child ``th`` mentions ``oles``, or else the fourth-child
-    one does; results: the row-leading ``th`` text mentions both ``ocal`` and
-    ``isitante``; historical_position: a ``wikitable`` with at least 10 body
-    rows and 17 columns; classification: the first row's second cell is a
-    ``th`` mentioning ``quipo``, with at least 10 body rows.
-    """
-    def mentions(name: str, text: str) -> Column:
-        return F.coalesce(probe(name).contains(text), F.lit(False))
 
-    return {
-        "scorers": mentions("th3_html", "oles") | mentions("th4_html", "oles"),
-        "results": mentions("th1_text", "ocal") & mentions("th1_text", "isitante"),
-        "historical_position": mentions("table_class", "wikitable") & (probe("n_rows") >= 10) & (probe("n_cols") >= 17),
-        "classification": mentions("th2_text", "quipo") & (probe("n_rows") >= 10),
-    }
+#: The four kinds of league table. scorers: the third-child ``th`` mentions ``oles``, or else
+#: the fourth-child one does; results: the row-leading ``th`` text mentions both ``ocal`` and
+#: ``isitante``; historical_position: a ``wikitable`` with at least 10 body rows and 17 columns;
+#: classification: the first row's second cell is a ``th`` mentioning ``quipo``, with at least
+#: 10 body rows.
+LEAGUE_TABLES = {
+    "scorers": TableRule(lambda t: mentions(t("th3_html"), "oles") | mentions(t("th4_html"), "oles")),
+    "results": TableRule(lambda t: mentions(t("th1_text"), "ocal") & mentions(t("th1_text"), "isitante"), keep="last"),
+    "historical_position": TableRule(lambda t: mentions(t("table_class"), "wikitable") & (t("n_rows") >= 10) & (t("n_cols") >= 17)),
+    "classification": TableRule(lambda t: mentions(t("th2_text"), "quipo") & (t("n_rows") >= 10)),
+}
 
 
-def table_kinds(tables: DataFrame) -> DataFrame:
+def table_kinds(tables: DataFrame, rules: Mapping[str, TableRule] = LEAGUE_TABLES) -> DataFrame:
     """Explode each table into the kinds its markup qualifies for."""
-    kinds = F.array_compact(F.array(*[F.when(cond, F.lit(k)) for k, cond in _kind_rules(F.col).items()]))
+    kinds = F.array_compact(F.array(*[F.when(rule.test(F.col), F.lit(k)) for k, rule in rules.items()]))
     return tables.withColumn("kind", F.explode(kinds))
 
 
@@ -173,10 +187,12 @@ def pick_tables_per_kind(pages: DataFrame) -> DataFrame:
                     .alias("table_idx"), "n_matches")
 
 
-def _kept_tables(kind: str) -> Column:
-    """The table of ``kind`` that is kept of a page, in an array: the first, but the last for results."""
-    found = F.filter("tables", lambda t: _kind_rules(lambda name: t[name])[kind])
-    return F.transform(F.slice(found, -1 if kind == "results" else 1, 1), lambda t: F.struct(
+def _kept_tables(kind: str, rule: TableRule) -> Column:
+    """The tables of ``kind`` that are kept of a page, in an array."""
+    found = F.filter("tables", lambda t: rule.test(lambda name: t[name]))
+    if rule.keep != "all":
+        found = F.slice(found, -1 if rule.keep == "last" else 1, 1)
+    return F.transform(found, lambda t: F.struct(
         F.lit(kind).alias("kind"), t["table_idx"].alias("table_idx"), t["header"].alias("header"), t["body"].alias("body")))
 
 
@@ -185,13 +201,13 @@ PARSED_FETCH = ("url string, page_id bigint, fetched_at timestamp, title string,
                 "tables array<struct<kind:string, table_idx:int, header:array<string>, body:array<array<string>>>>")
 
 
-def parse_fetches(pages: DataFrame) -> DataFrame:
-    """Title, season links and kept tables of every usable fetch.
+def parse_fetches(pages: DataFrame, rules: Mapping[str, TableRule] = LEAGUE_TABLES) -> DataFrame:
+    """Title, season links and kept tables of every usable fetch. ``rules`` name the kinds of table.
 
     Each page is parsed once, where it is read; its HTML goes no further.
     """
     parsed = usable(pages).select("url", "page_id", "fetched_at", "html").mapInArrow(H.fetch_batches, H.FETCH_SCHEMA)
-    return parsed.withColumn("tables", F.concat(*[_kept_tables(k) for k in KINDS]))
+    return parsed.withColumn("tables", F.concat(*[_kept_tables(kind, rule) for kind, rule in rules.items()]))
 
 
 def _leagues(latest: DataFrame) -> DataFrame:
@@ -200,9 +216,10 @@ def _leagues(latest: DataFrame) -> DataFrame:
     return links.groupBy(F.col("target").alias("url")).agg(F.min("index")["name"].alias("competition"))
 
 
-def latest_parsed(fetches: DataFrame, columns: list[str]) -> DataFrame:
-    """The latest of the parsed fetches of each URL."""
-    best = F.max_by(F.struct(*columns), F.struct("fetched_at", "page_id"))
+def latest_parsed(fetches: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest of the parsed fetches of each URL, with all or some ``columns``."""
+    names = columns or [c for c in fetches.columns if c != "url"]
+    best = F.max_by(F.struct(*names), F.struct("fetched_at", "page_id"))
     return fetches.where("url IS NOT NULL").groupBy("url").agg(best.alias("p")).select("url", "p.*")
 
 
@@ -233,3 +250,46 @@ def extract_season_tables(pages: DataFrame, partitions: int | None = None) -> Da
     """
     fetches = parse_fetches(pages.repartition(partitions, "page_id") if partitions else pages)
     return season_tables(fetches).select("url", "season", "kind", "table_idx", "header", "body")
+
+
+def season_grounds(pages: DataFrame, header: Sequence[str] = ("Club", "Estadio", "Aforo")) -> DataFrame:
+    """Every club's ground and its capacity on each season page, from the tables with this header.
+
+    Clubs have canonical names; rows without one are dropped, and of a club's repeated rows
+    the first on the page counts. A capacity that isn't a plain number is unknown.
+    """
+    fetches = parse_fetches(pages, {"grounds": TableRule(header_is(*header), keep="all")})
+    rows = season_tables(fetches).select("url", "competition", "season", "table_idx", F.posexplode("body").alias("at", "r"))
+    named = rows.select("url", "competition", "season", canonical_team(F.get("r", F.lit(0))).alias("club"), F.struct(
+        "table_idx", "at", F.get("r", F.lit(1)).alias("ground"), F.get("r", F.lit(2)).alias("capacity")).alias("x"))
+    first = named.where("club <> ''").groupBy("url", "competition", "season", "club").agg(F.min("x").alias("x"))
+    capacity = F.when(F.col("x.capacity").rlike("^[0-9]+$"), F.col("x.capacity")).try_cast("bigint")
+    return first.select("url", "competition", "season", "club", "x.ground", capacity.alias("capacity"))
+
+
+def season_table_revisions(pages: DataFrame) -> DataFrame:
+    """Every cell of a season page's league tables that differs from the fetch before.
+
+    Tables are chosen from each fetch alone. Blank and missing cells, rows and tables are
+    all NULL. Only pages with more than one fetch are compared.
+    """
+    fetches = parse_fetches(pages).where("url IS NOT NULL")
+    seasons = _leagues(latest_parsed(fetches, ["title", "targets"])).select("url")
+    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    pairs = fetches.join(seasons, "url", "left_semi").select(
+        "url", F.col("page_id").alias("new_page_id"), F.col("fetched_at").alias("changed_at"), F.col("tables").alias("new"),
+        F.lag("page_id").over(order).alias("old_page_id"), F.lag("tables").over(order).alias("old")).where("old_page_id IS NOT NULL")
+
+    def body(tables: str) -> Column:
+        found = F.filter(tables, lambda t: t["kind"] == F.col("kind"))
+        return F.coalesce(F.get(found, F.lit(0))["body"], F.array().cast("array<array<string>>"))
+
+    keys = ["url", "kind", "old_page_id", "new_page_id", "changed_at"]
+    kinds = pairs.withColumn("kind", F.explode(F.array(*map(F.lit, LEAGUE_TABLES))))
+    bodies = kinds.select(*keys, body("old").alias("old"), body("new").alias("new")).where("old <> new")
+    rows = bodies.select(*keys, F.posexplode(F.arrays_zip("old", "new")).alias("row", "r")).where("NOT r.old <=> r.new")
+    line = [F.coalesce(F.col(f"r.{side}"), F.array().cast("array<string>")).alias(side) for side in ("old", "new")]
+    cells = rows.select(*keys, "row", *line).select(*keys, "row", F.posexplode(F.arrays_zip("old", "new")).alias("col", "c"))
+    return cells.where("NOT c.old <=> c.new").select(
+        "url", "kind", "old_page_id", "new_page_id", (F.col("row") + 1).alias("row_no"), (F.col("col") + 1).alias("col_no"),
+        F.col("c.old").alias("old_value"), F.col("c.new").alias("new_value"), "changed_at")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from leaguelake.session import path_exists
 
-#: Folders that a table that only grows may have before they are merged into one.
+#: So many folders of about the same size are merged into one, in a table that only grows.
 MOST_FOLDERS = 8
 PART = "_part"
 
@@ -115,19 +116,32 @@ def write_parts(rows: DataFrame, folder: str, label: str, also: str | None = Non
             for value, at in tables.items()}
 
 
-def added(spark: SparkSession, root: str, record: Record, table: str, rows: DataFrame) -> dict[str, str]:
+def added(root: str, record: Record, table: str, rows: DataFrame) -> dict[str, str]:
     """The folders of ``table`` with ``rows`` as one more, for a table that only grows."""
     folder = new_folder(root, table)
     rows.write.parquet(folder)
-    return {**record.tables.get(table, {}), folder.rpartition("/")[2]: folder}
+    return {**record.tables.get(table, {}), f"0:{folder.rpartition('/')[2]}": folder}
 
 
-def merged(spark: SparkSession, root: str, table: str, parts: dict[str, str], rows: DataFrame) -> dict[str, str]:
-    """``parts`` or, if they are many, one folder with ``rows``, what is to stay of them. So a
-    table is as quick to read after many additions as after a few."""
-    if len(parts) <= MOST_FOLDERS:
-        return parts
-    return added(spark, root, Record(), table, rows)
+def merged(spark: SparkSession, root: str, table: str, parts: dict[str, str], schema: str | StructType,
+           reduced: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict[str, str]:
+    """``parts`` with folders merged where there are many of a size. ``reduced`` may drop rows
+    that are no longer needed.
+
+    Folders start at level 0, and merged ones are a level higher. So a table has few folders
+    after any number of additions, and its rows are seldom written again.
+    """
+    level = 0
+    while True:
+        small = {part: path for part, path in parts.items() if part.startswith(f"{level}:")}
+        if not small and not any(int(part.partition(":")[0]) > level for part in parts):
+            return parts
+        if len(small) >= MOST_FOLDERS:
+            folder = new_folder(root, table)
+            reduced(read(spark, Record(tables={table: small}), table, schema)).write.parquet(folder)
+            parts = {part: path for part, path in parts.items() if part not in small}
+            parts[f"{level + 1}:{folder.rpartition('/')[2]}"] = folder
+        level += 1
 
 
 def publish(spark: SparkSession, root: str, record: Record, table: str, name: str, columns: list[tuple[str, str]]) -> None:

@@ -66,9 +66,8 @@ def load_table(spark: SparkSession, records: DataFrame, database: str, root: str
     done = commits.read(spark, before, table, schema).select(F.col("file_name").alias("done")).distinct()
     new = records.join(done, F.col("file_name").eqNullSafe(F.col("done")), "left_anti")
     rows = new.select(*by_name_columns(new, table), F.col("file_name").cast("string").alias("file_name"))
-    parts = commits.added(spark, root, before, table, rows)
-    whole = commits.read(spark, commits.Record(tables={table: parts}), table, schema)
-    now = commits.commit(spark, root, before, {table: commits.merged(spark, root, table, parts, whole)})
+    parts = commits.merged(spark, root, table, commits.added(root, before, table, rows), schema)
+    now = commits.commit(spark, root, before, {table: parts})
     name = f"`{database}`.`{table}`"
     commits.publish(spark, root, now, table, name, TABLES[table])
     return name

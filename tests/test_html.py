@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from leaguelake.operators import crawl as C
 from leaguelake.sources import html as H
 from leaguelake.sources.tables import CRAWL_PAGES
@@ -92,3 +94,31 @@ def test_deep_nesting_is_read():
     deep = "<div>" * 3000 + "in" + "</div>" * 3000
     [table] = H.page_tables(f"<table><tr><th>a</th></tr><tr><td>{deep}</td></tr></table>")
     assert table[-1] == [["in"]]
+
+
+@pytest.mark.parametrize("html, header, body", [
+    ("<table><tr><th>H<th>I<tr><td>a<td/>b<td>c</table>", ["H", "I", None], [["a", "b", "c"]]),
+    ("<table><tr><td>a<tr/><td>b</table>", ["a"], [["b"]]),
+    ("<table>x<tr>y<td>a</td>z<td><b>b<td>c</table>", ["a", "b", "c"], []),
+    ("<table><td>a</div></td><div>no cell<tr><td>b</p></table>", ["a"], [["b"]]),
+    ("<table><tr><td>a<table><tr><td>in</table>b</td></tr></table>", ["ainb"], []),
+    ("<div><table><tr><td>a</div><td>b</table>", ["a", "b"], []),
+    ("<table><caption>c<tr><td>a<table/><td>in</table><td>b</table>", ["ain", "b"], []),
+])
+def test_cells_are_those_that_a_browser_shows(html, header, body):
+    # Made-up markup with unclosed, self-closed and misplaced elements.
+    assert H.page_tables(html)[0][-2:] == (header, body)
+
+
+def test_table_directly_in_a_row_ends_the_one_before():
+    tables = H.page_tables("<table><tr><td>a</td><table><tr><td>b</table>")
+    assert [t[-2:] for t in tables] == [(["a"], []), (["b"], [])]
+
+
+def test_malformed_links_leave_others_alone(spark):
+    rows = "".join(f'<tr><td><a href="{href}">x</a></td></tr>' for href in ("http://[x", "/ok"))
+    html = f'<table class="sortable col2izq col3izq">{rows}</table>'
+    assert H.index_links(html, "https://x.test/a") == [(1, "http://[x", None), (2, "/ok", "https://x.test/ok")]
+    pages = spark.createDataFrame([(1, "https://x.test/a", 200, datetime(2024, 1, 1), "text/html", html)], CRAWL_PAGES)
+    assert [r["target"] for r in C.missing_season_pages(pages).collect()] == ["https://x.test/ok"]
+    assert C.parse_fetches(pages).first()["targets"] == ["https://x.test/ok"]

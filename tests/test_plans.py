@@ -110,7 +110,8 @@ def test_refresh_in_any_order_equals_one_load(spark):
         assert [r["url"] for r in build.failed_urls(spark, root).collect()] == ["https://x.test/Gone"]
 
 
-def test_refresh_writes_only_changed_seasons(spark):
+def test_refresh_writes_only_changed_seasons(spark, monkeypatch):
+    monkeypatch.setattr(commits, "MOST_FOLDERS", 3)
     # All pages are made up for the test.
     links = "".join(f'<tr><td><a href="/Liga_{s}">{s}</a></td></tr>' for s in ("1970-71", "1971-72"))
     pages = [
@@ -140,6 +141,7 @@ def test_refresh_writes_only_changed_seasons(spark):
 
 
 def test_stopped_load_can_be_repeated(spark, monkeypatch):
+    monkeypatch.setattr(commits, "MOST_FOLDERS", 3)
     root, database = fresh_dir(spark, "load-test"), f"t_{uuid.uuid4().hex[:8]}"
     rows = [("Liga", "a", 3, "f1"), ("Liga", "b", 2, None), ("Liga", "c", 1, None)]
     staged = spark.createDataFrame(rows, "competition string, player string, goals long, file_name string")
