@@ -42,12 +42,16 @@ def _at(spark: SparkSession, path: str):
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def names(spark: SparkSession, folder: str) -> list[str]:
-    """What a folder holds; nothing if it doesn't exist."""
+def sizes(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The names and bytes of what a folder holds; nothing if it doesn't exist."""
     if not path_exists(spark, folder):
         return []
     path, files = _at(spark, folder)
-    return sorted(f.getPath().getName() for f in files.listStatus(path))
+    return sorted((f.getPath().getName(), f.getLen()) for f in files.listStatus(path))
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name, _ in sizes(spark, folder)]
 
 
 def numbers(spark: SparkSession, root: str) -> list[int]:

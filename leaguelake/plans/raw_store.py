@@ -47,9 +47,10 @@ def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
 
 
 def write_store(spark: SparkSession, grids: DataFrame, store: str) -> None:
-    """Write grids, replacing only the (season, kind) partitions present in them."""
+    """Write grids, replacing only the (season, kind) partitions present in them. Rows are
+    gathered by partition first, so that each gets few files."""
     with _overwrite_mode(spark, "dynamic"):
-        _store_rows(grids).write.mode("overwrite").insertInto(store)
+        _store_rows(grids).hint("rebalance", "season", "kind").write.mode("overwrite").insertInto(store)
 
 
 def rewrite_season(spark: SparkSession, grids: DataFrame, store: str, season: str) -> None:
