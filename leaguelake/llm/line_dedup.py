@@ -50,9 +50,14 @@ def _grams(line: Column) -> Column:
         _starts(piece), lambda at: F.hash(F.substr(piece, at, F.lit(GRAM)))))))
 
 
+def _document(key: str, text: str) -> Column:
+    """What tells documents apart, in corpus order. Those without a key come last, by their texts."""
+    return F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.when(F.col(key).isNull(), F.xxhash64(text)).alias("text"))
+
+
 def _corpus_lines(docs: DataFrame, text: str, key: str) -> DataFrame:
     """(doc, at, line, hash) of every line that isn't blank."""
-    lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
+    lines = docs.select(_document(key, text).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
     return lines.filter(F.btrim("line", F.lit(SPACE_CHARS)) != "").withColumn("hash", F.xxhash64("line"))
 
 
@@ -135,8 +140,7 @@ def first_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     """
     lines = _corpus_lines(docs, text, key)
     roots = near_line_components(lines, fresh_dir(docs.sparkSession, "line-dedup"))
-    order = F.struct(F.col("doc").isNull().alias("last"), "doc", "at")
-    seen = lines.groupBy("hash").agg(F.min(order).alias("place"))
+    seen = lines.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("place"))
     linked = seen.join(roots, seen["hash"] == roots["id"], "left").withColumn("root", F.coalesce("root", "hash"))
     kept = linked.groupBy("root").agg(F.min(F.struct("place", "hash")).alias("line"))
     return kept.groupBy(F.col("line.place.doc").alias("doc")).agg(F.collect_list("line.hash").alias("hashes"))
@@ -144,7 +148,7 @@ def first_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
 
 def _with_kept(docs: DataFrame, kept: str, text: str, key: str) -> DataFrame:
     doc, hashes = free_name(docs, "kept_doc"), free_name(docs, "kept_hashes")
-    joined = docs.join(first_lines(docs, text, key).toDF(doc, hashes), F.col(key).eqNullSafe(F.col(doc)), "left")
+    joined = docs.join(first_lines(docs, text, key).toDF(doc, hashes), _document(key, text) == F.col(doc), "left")
     return joined.withColumn(kept, F.coalesce(F.col(hashes), F.array().cast("array<bigint>"))).drop(doc, hashes)
 
 
@@ -164,8 +168,9 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
 
     Blank lines stay between the lines that are left. Documents whose text had lines
     and has lost them all are dropped; those that had none before, or a NULL text, stay
-    as they are. Rows with equal keys count as one document: a line stays in each of
-    them.     """
+    as they are. Rows with equal keys count as one document, and so do rows without a key
+    that have equal texts: a line stays in each of them.
+    """
     kept, gone = free_name(docs, "kept_lines"), free_name(docs, "removed_lines")
     marked = _with_kept(docs, kept, text, key).withColumn(gone, let(_line_hashes(F.col(text)), lambda h: _removed(h, F.col(kept))))
     left = F.array_join(let(F.split(F.col(text), "\n"), lambda lines: F.filter(
@@ -179,8 +184,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     the numbers, from 0, of the lines that repeat earlier ones."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     kept = first_lines(docs)
-    hashed = docs.select("doc_id", F.coalesce(_line_hashes(F.col("text")), F.array().cast("array<bigint>")).alias("hashes"))
-    joined = hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("doc")), "left")
+    hashed = docs.select("doc_id", _document("doc_id", "text").alias("own"), F.coalesce(_line_hashes(F.col("text")), F.array().cast("array<bigint>")).alias("hashes"))
+    joined = hashed.join(kept, F.col("own") == F.col("doc"), "left")
     stay = F.coalesce(kept["hashes"], F.array().cast("array<bigint>"))
     removed = let(hashed["hashes"], lambda h: _removed(h, stay))
     return joined.select("doc_id", F.size(F.array_compact(hashed["hashes"])).cast("long").alias("n_lines"), removed.alias("removed"))

@@ -130,20 +130,21 @@ def mix_documents(docs: DataFrame, copies: str, weights: DataFrame | None = None
     without words stay once, as they add nothing to any total. Repeated rows are
     documents like any others. The same input gives the same copies.
     """
-    size, of, rank = (free_name(docs, x) for x in ("mix_size", "mix_source", "mix_rank"))
-    sized = docs.withColumn(size, word_count(F.col("text")) if words is None else words).withColumn(of, F.col(source))
-    cells = sized.groupBy(F.col(of).alias("source"), F.col(size).alias("size")).agg(F.count("*").alias("n")).checkpoint()
+    # All columns travel in one struct, so that their names can't clash with those used here.
+    sized = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(source).alias("mix_source"),
+        (word_count(F.col("text")) if words is None else words).alias("mix_size"), F.xxhash64(F.col(key), F.col(source)).alias("mix_order"))
+    cells = sized.groupBy(F.col("mix_source").alias("source"), F.col("mix_size").alias("size")).agg(F.count("*").alias("n")).checkpoint()
     sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = source_targets(sizes, weights if weights is not None else cycling_weights(sizes)).checkpoint()
     plan = whole_copies(cells, solve_tilts(cells, targets))
-    plan = plan.join(F.broadcast(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))).select(
+    plan = plan.join(checked_broadcast(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("source").alias("plan_source"), F.col("size").alias("plan_size"), "n", F.col("copies").alias("cell_copies"), "source_size", "target")
-    ranked = rank_in_groups(sized, [of, size], F.xxhash64(F.col(key), F.col(source), F.col(size)), rank)
-    joined = ranked.join(checked_broadcast(plan), F.col(of).eqNullSafe(F.col("plan_source")) & (F.col(size) == F.col("plan_size")))
+    ranked = rank_in_groups(sized, ["mix_source", "mix_size"], F.xxhash64("mix_order", "mix_size"), "mix_rank")
+    joined = ranked.join(checked_broadcast(plan), F.col("mix_source").eqNullSafe(F.col("plan_source")) & (F.col("mix_size") == F.col("plan_size")))
     # The copies of a cell are dealt out evenly; the first documents get one more.
-    own = F.floor(F.col("cell_copies") / F.col("n")) + (F.col(rank) < F.col("cell_copies") % F.col("n")).cast("long")
-    return joined.select(*[joined[c] for c in docs.columns], F.struct(
-        F.col(size).alias("size"), F.col("source_size"), F.col("target"), own.alias("copies")).alias(copies))
+    own = F.floor(F.col("cell_copies") / F.col("n")) + (F.col("mix_rank") < F.col("cell_copies") % F.col("n")).cast("long")
+    return joined.select("doc.*", F.struct(F.col("mix_size").alias("size"), "source_size", "target", own.alias("copies")).alias(copies))
 
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:

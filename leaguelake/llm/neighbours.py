@@ -28,8 +28,9 @@ LEAST_LISTS, MOST_LISTS = 8, 4096
 #: vectors of the sample on which the number of lists is tried out.
 RECALL = 0.97
 TRIALS = 256
-#: Vectors of a list that are scanned in one task.
+#: Vectors of a list that are scanned in one task, and queries that it gets, at most about.
 CHUNK = 5_000
+QUERIES = 100_000
 BLOCK = 16
 #: Strictness of the test: larger drops fewer candidates. 2.1 errs about once in a thousand.
 EPSILON = 2.1
@@ -103,10 +104,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, most: int = NEIGHBOURS,
 
     Rows without an id or a usable vector take no part, nor do those whose vector has
     another length than most. Queries get all other vectors if there are no more than
-    ``most``. Repeated rows are separate candidates, but not for their own id.
+    ``most``. Of rows with the same id, the one with the greatest vector counts.
     """
     rows = vectors.withColumn("chosen", F.coalesce(queries, F.lit(False))).select(
         F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"), "chosen").filter(F.col("id").isNotNull() & usable(F.col("v")))
+    rows = rows.groupBy("id").agg(F.max(F.struct("v", "chosen")).alias("x")).select("id", "x.*")
     empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     common = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
@@ -146,10 +148,13 @@ def nearest_vectors(vectors: DataFrame, queries: Column, most: int = NEIGHBOURS,
                 out.append(pd.DataFrame({"query_id": own, "vec_id": found, "score": far}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
+    # Queries come in blocks, so a task gets a bounded number of them.
+    blocks = max(1, -(-indexed.filter("chosen").count() // QUERIES))
     of = F.element_at(F.array(*[F.lit(int(n)) for n in chunks]), F.col("list") + 1)
-    held = indexed.select("id", "v", "list", F.pmod(F.xxhash64("id"), of).cast("int").alias("chunk"))
+    held = indexed.select("id", "v", "list", F.pmod(F.xxhash64("id"), of).cast("int").alias("chunk"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     asked = indexed.filter("chosen").select("id", "v").mapInPandas(ask, "id long, v array<double>, list int, chunk int")
-    found = held.groupBy("list", "chunk").cogroup(asked.groupBy("list", "chunk")).applyInPandas(scan_chunk, "query_id long, vec_id long, score double")
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    found = held.groupBy("list", "chunk", "block").cogroup(asked.groupBy("list", "chunk", "block")).applyInPandas(scan_chunk, "query_id long, vec_id long, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return ranked.filter(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")
 

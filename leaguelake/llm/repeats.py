@@ -30,7 +30,6 @@ PREFIX_CLASSES = 4096
 #: Suffixes that a group may hold, and characters whose suffixes make a block.
 GROUP_SUFFIXES = 2_000_000
 BLOCK_CHARS = 8_000_000
-LAST = np.iinfo(np.int64).max
 
 
 def pack_rising(values: np.ndarray) -> bytes:
@@ -160,14 +159,15 @@ def _removals_of_block(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": docs[run[cut]], "mark": marks[run[cut]], "runs": [p.ravel() for p in np.split(pairs, cut[1:])]})
 
 
-def _doc_order(key: str) -> Column:
-    return F.coalesce(F.col(key), F.lit(int(LAST))).cast("long")
+def _doc_order(key: str, text: str) -> Column:
+    """The place of a document in the corpus. Those without a key come last, by their texts."""
+    return F.coalesce(F.col(key), F.lit(2**62) + F.shiftrightunsigned(F.xxhash64(text), 2)).cast("long")
 
 
 def repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(doc, mark, runs) of the documents with passages of ``WINDOW`` words or more that
     start earlier in the corpus; ``runs`` alternates first words and ends of what to remove."""
-    source = docs.select(_doc_order(key).alias("doc"), F.col(text).alias("text"))
+    source = docs.select(_doc_order(key, text).alias("doc"), F.col(text).alias("text"))
     # At most PREFIX_CLASSES rows reach the driver.
     totals = source.mapInPandas(_count_prefixes, "prefix int, n long").groupBy("prefix").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(PREFIX_CLASSES, np.int64)
@@ -203,7 +203,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
             yield pd.DataFrame({"doc": batch["doc"], "kept": kept, "n_words": total, "n_removed": gone})
 
     runs = repeated_runs(docs, text, key).groupBy("doc").agg(F.collect_list(F.struct("mark", "runs")).alias("runs")).withColumnRenamed("doc", "of")
-    joined = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(runs, _doc_order("doc") == F.col("of"), "left")
+    joined = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(runs, _doc_order("doc", "text") == F.col("of"), "left")
     kind = docs.schema[key].dataType.simpleString()
     return joined.select("doc", "text", "runs").mapInPandas(cut, f"doc {kind}, kept string, n_words long, n_removed long")
 

@@ -179,7 +179,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                     if held:
                         yield rows(held)
 
-    files = spark.read.parquet(f"{folder}/manifest").select("file").repartition(F.col("file"))
+    files = spark.read.parquet(f"{folder}/manifest").select("file")
+    # A stated number of tasks, since Spark would read the few bytes of file names in one.
+    files = files.repartition(max(1, min(files.count(), 8 * spark.sparkContext.defaultParallelism)))
     return files.mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string")
 
 
