@@ -269,8 +269,10 @@ def _pages(spark, data_dir):
 
 
 def _spread_pages(spark, data_dir):
-    """The pages dealt out to all cores, for jobs that parse each of them."""
-    return _pages(spark, data_dir).repartition(spark.sparkContext.defaultParallelism, "page_id")
+    """The pages for jobs that parse each of them. They are parsed where they are read, and
+    dealt out first only if the crawl comes in fewer splits than there are cores."""
+    pages, cores = _pages(spark, data_dir), spark.sparkContext.defaultParallelism
+    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
 
 
 def page_fetch_report(spark, data_dir):
@@ -318,7 +320,10 @@ def pick_tables_per_kind(spark, data_dir):
 
 
 def extract_season_tables(spark, data_dir):
-    return crawl.extract_season_tables(_pages(spark, data_dir), spark.sparkContext.defaultParallelism)
+    from leaguelake.plans import build
+    from leaguelake.session import fresh_dir
+
+    return build.store_season_tables(_spread_pages(spark, data_dir), fresh_dir(spark, "season-tables"))
 
 
 def season_grounds(spark, data_dir):

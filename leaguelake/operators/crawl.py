@@ -242,14 +242,9 @@ def season_pages(fetches: DataFrame) -> DataFrame:
     return latest.join(_leagues(latest), "url").select("url", season_label("url").alias("season"), "competition", "page_id")
 
 
-def extract_season_tables(pages: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Standings, results, positions and scorers tables of every season page.
-
-    Parsing takes far more time than reading. ``partitions`` deals the pages out to so
-    many tasks first, for crawls in fewer files than there are cores.
-    """
-    fetches = parse_fetches(pages.repartition(partitions, "page_id") if partitions else pages)
-    return season_tables(fetches).select("url", "season", "kind", "table_idx", "header", "body")
+def extract_season_tables(pages: DataFrame) -> DataFrame:
+    """Standings, results, positions and scorers tables of every season page."""
+    return season_tables(parse_fetches(pages)).select("url", "season", "kind", "table_idx", "header", "body")
 
 
 def season_grounds(pages: DataFrame, header: Sequence[str] = ("Club", "Estadio", "Aforo")) -> DataFrame:

@@ -17,7 +17,9 @@ output folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguelake.session import path_exists
@@ -45,20 +47,7 @@ def run(spark: SparkSession, landing: str, state: str, checkpoint: str,
         if marks is not None:
             row = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_seen")).first()
             prior = row[0] if row else None
-        rows = batch.select("page_id", "url", "status", "fetched_at")
-        # Running maximum of fetched_at over earlier arrivals in this batch. The
-        # batch is bounded by files_per_trigger, so one ordered pass is cheap.
-        before = Window.orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.greatest(F.max("fetched_at").over(before),
-                          F.lit(prior).cast("timestamp") if prior is not None
-                          else F.lit(None).cast("timestamp"))
-        rows = rows.withColumn("seen", seen)
-        kept = rows.where(F.col("seen").isNull() | (F.col("fetched_at") >= F.col("seen") - delay))
-        counts = (kept.groupBy(host_of("url").alias("host"),
-                               F.date_trunc("hour", "fetched_at").alias("window_start"))
-                  .agg(F.count(F.lit(1)).alias("fetches"),
-                       F.count(F.when(F.col("status").isNull() | (F.col("status") != 200), 1))
-                       .alias("failures")))
+        counts = _hourly(_on_time(batch, delay, prior))
         counts.write.mode("overwrite").parquet(f"{state}/counts/batch_id={batch_id}")
         batch_max = batch.agg(F.max("fetched_at")).first()[0]
         new_max = max([m for m in (prior, batch_max) if m is not None], default=None)
@@ -66,8 +55,8 @@ def run(spark: SparkSession, landing: str, state: str, checkpoint: str,
             .write.mode("overwrite").parquet(f"{state}/watermark/batch_id={batch_id}")
         if new_max is not None:
             all_counts = totals(spark, state)
-            old_mark = (prior - _delta(delay_hours)) if prior is not None else None
-            new_mark = new_max - _delta(delay_hours)
+            old_mark = (prior - timedelta(hours=delay_hours)) if prior is not None else None
+            new_mark = new_max - timedelta(hours=delay_hours)
             final = all_counts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(new_mark))
             if old_mark is not None:
                 final = final.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(old_mark))
@@ -80,11 +69,6 @@ def run(spark: SparkSession, landing: str, state: str, checkpoint: str,
     q.awaitTermination()
 
 
-def _delta(hours):
-    from datetime import timedelta
-    return timedelta(hours=hours)
-
-
 def totals(spark: SparkSession, state: str) -> DataFrame:
     """Counts per host and hour over every processed batch (final and open windows)."""
     counts = spark.read.schema("host string, window_start timestamp, fetches long, failures long, "
@@ -93,17 +77,17 @@ def totals(spark: SparkSession, state: str) -> DataFrame:
             .agg(F.sum("fetches").alias("fetches"), F.sum("failures").alias("failures")))
 
 
-def fetch_failures_batch(pages: DataFrame, delay_hours: int = 6) -> DataFrame:
-    """The same result computed over a whole table at once, for checks and backfills.
+def _on_time(pages: DataFrame, delay: Column, prior: datetime | None = None) -> DataFrame:
+    """The fetches that are not older, on arrival, than the greatest ``fetched_at`` before them
+    (``prior`` counts as well) minus ``delay``.
 
-    The running maximum over arrival order is computed as a two-level scan:
-    the maximum of each range partition of page ids, a prefix maximum over
-    those few partition maxima, then a running maximum inside each partition.
+    The running maximum over the order of arrival is a two-level scan: the maximum of each
+    range of page ids, a prefix maximum over those few, then a running maximum inside each
+    range.
     """
-    delay = F.expr(f"INTERVAL {int(delay_hours)} HOURS")
     rows = pages.select("page_id", "url", "status", "fetched_at")
-    # Fix the range buckets once (a lineage cut in the shared checkpoint
-    # folder), so both uses below see the same page-id ranges.
+    # Fix the ranges once (a lineage cut in the shared checkpoint
+    # folder), so both uses below see the same ones.
     rows = rows.repartitionByRange("page_id").withColumn("bucket", F.spark_partition_id()) \
                .checkpoint(eager=True)
     part_max = rows.groupBy("bucket").agg(F.max("fetched_at").alias("pmax"))
@@ -112,11 +96,18 @@ def fetch_failures_batch(pages: DataFrame, delay_hours: int = 6) -> DataFrame:
                                       .rowsBetween(Window.unboundedPreceding, -1)))
     rows = rows.join(F.broadcast(prefix.select("bucket", "carried")), "bucket")
     inside = Window.partitionBy("bucket").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.max("fetched_at").over(inside), F.col("carried"))
-    kept = rows.withColumn("seen", seen).where(
-        F.col("seen").isNull() | (F.col("fetched_at") >= F.col("seen") - delay))
-    return (kept.groupBy(host_of("url").alias("host"),
-                         F.date_trunc("hour", "fetched_at").alias("window_start"))
+    seen = F.greatest(F.max("fetched_at").over(inside), F.col("carried"), F.lit(prior).cast("timestamp"))
+    return rows.withColumn("seen", seen).where(F.col("seen").isNull() | (F.col("fetched_at") >= F.col("seen") - delay))
+
+
+def _hourly(fetches: DataFrame) -> DataFrame:
+    return (fetches.groupBy(host_of("url").alias("host"),
+                            F.date_trunc("hour", "fetched_at").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("fetches"),
                  F.count(F.when(F.col("status").isNull() | (F.col("status") != 200), 1))
                  .alias("failures")))
+
+
+def fetch_failures_batch(pages: DataFrame, delay_hours: int = 6) -> DataFrame:
+    """The same result computed over a whole table at once, for checks and backfills."""
+    return _hourly(_on_time(pages, F.expr(f"INTERVAL {int(delay_hours)} HOURS")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from leaguelake.operators import crawl
+from leaguelake.plans import build, commits
+from leaguelake.session import fresh_dir
 from leaguelake.sources.tables import CRAWL_PAGES
 
 SEASON = "https://x.test/Liga_1970-71"
@@ -42,3 +44,17 @@ def test_revisions_name_each_changed_cell(spark):
     assert got[:5] == [(4, 2, 1, 3, "9", "10"), (4, 2, 2, 2, None, "Cala"), (4, 2, 3, 1, None, "Ida"), (4, 2, 3, 2, None, "Ave"), (4, 2, 3, 3, None, "7")]
     # The last fetch has no table, so all nine cells are gone.
     assert len(got) == 14 and all(row[:2] == (2, 5) and row[-1] is None for row in got[5:])
+
+
+def test_season_tables_are_stored_with_failed_urls(spark):
+    page, root = table(("Jugador", "Equipo", "Goles"), ("Ana", "Ave", "9")), fresh_dir(spark, "season-test")
+    pages = made_up_crawl(spark, (SEASON, 3, page), ("https://x.test/Empty", 3, None))
+    for _ in range(2):
+        assert [(r["url"], r["season"], r["kind"], r["body"]) for r in build.store_season_tables(pages, root).collect()] == [
+            (SEASON, "1970-71", "scorers", [["Ana", "Ave", "9"]])]
+    record = commits.current(spark, root)
+    assert commits.read(spark, record, "season_tables", build.SEASON_TABLES).count() == 1
+    assert [r["url"] for r in commits.read(spark, record, "failed_urls", "url string").collect()] == ["https://x.test/Empty"]
+    # A later run without this season leaves its tables in the store.
+    assert build.store_season_tables(pages.limit(0), root).count() == 0
+    assert commits.read(spark, commits.current(spark, root), "season_tables", build.SEASON_TABLES).count() == 1
