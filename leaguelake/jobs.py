@@ -111,7 +111,11 @@ def points_rule_inference(spark, data_dir):
 
 
 def standings_sanity_checks(spark, data_dir):
-    return quality.standings_sanity_checks(_t(spark, data_dir, "staged_standings"))
+    """The rows that break a rule, read back from where they are kept apart from clean ones."""
+    from leaguelake.plans import releases
+    from leaguelake.session import fresh_dir
+
+    return releases.part_standings(_t(spark, data_dir, "staged_standings"), fresh_dir(spark, "standings-checks"))[1]
 
 
 def standings_reconciliation(spark, data_dir):
@@ -182,6 +186,18 @@ def season_coverage(spark, data_dir):
                                    _t(spark, data_dir, "staged_scorers"))
 
 
+def season_documents(spark, data_dir):
+    """One JSON document per league season, read back."""
+    from leaguelake.operators import documents
+    from leaguelake.session import fresh_dir
+
+    path = f"{fresh_dir(spark, 'season-documents')}/seasons"
+    found = documents.season_documents(*[_t(spark, data_dir, f"staged_{name}") for name in (
+        "standings", "results", "positions", "scorers", "calendar")])
+    found.write.json(path)
+    return spark.read.schema(found.schema).json(path)
+
+
 # ---- captured grids ------------------------------------------------------------------------
 
 def _grids(spark, data_dir):

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaguelake.operators import quality
+from leaguelake.operators.matches import SEASON_KEY
 from leaguelake.plans import commits, warehouse
 from leaguelake.plans.build import OUTCOMES, write_outcomes
 from leaguelake.plans.commits import Record
@@ -37,6 +39,18 @@ def curate(grids: DataFrame, root: str, table: str, outcomes: Callable[..., Data
     return tuple(commits.read(spark, Record(tables={"own": parts}), "own", schema) for parts, schema in zip(written, (_schema(table), REFUSED)))
 
 
+def part_standings(standings: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write staged standings in two tables, ``clean`` and ``flagged`` with the rules that a row
+    breaks, and return both, read back."""
+    spark, before = standings.sparkSession, commits.current(standings.sparkSession, root)
+    checked = quality.standings_sanity_flags(standings)
+    checked = checked.withColumn("outcome", F.when(F.size("rules") > 0, "flagged").otherwise("clean"))
+    parts = {"clean": {}, "flagged": {}} | commits.write_parts(checked, commits.new_folder(root, "standings"), "season", "outcome")
+    record = commits.commit(spark, root, before, parts)
+    clean, flagged = (commits.read(spark, record, name, checked.drop("outcome").schema) for name in ("clean", "flagged"))
+    return clean.drop("rules"), flagged.select(*SEASON_KEY, "team", "position", "file_name", "rules")
+
+
 def publish_release(grids: DataFrame, root: str, database: str | None = None, on_bad: str = "reject") -> int:
     """Build all four league tables from ``grids`` and make them current together.
 
