@@ -1,4 +1,4 @@
-"""Parsing of dirty table cells: integers, footnoted numbers, scores and team labels.
+"""What dirty table cells look like: integers, numbers, scores and team labels.
 
 Four ways to treat a bad cell exist and stay distinct: reject the grid
 (``strict`` integers), default the value (scores become ``0–0``), use a
@@ -7,9 +7,6 @@ sentinel (blank positions become -1) and drop the row (unparsable goals).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 EN_DASH = "–"
 
 # An integer cell: optional ASCII spaces, an optional sign, ASCII digits.
@@ -20,50 +17,3 @@ DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 # Markers removed from standings team cells, literally and in this order:
 # relegated and champion suffixes, lettered footnotes and numbered notes.
 STANDINGS_TEAM_MARKERS = [" (D)", " (C)", "[a]", "[b]", "[c]", "[d]", "[Nota 1]", "[Nota 2]"]
-
-
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def is_integer(c) -> Column:
-    """True when the cell is an integer; NULL cells give NULL."""
-    return _col(c).rlike(INTEGER_PATTERN)
-
-
-def parse_integer(c) -> Column:
-    """The cell's integer value, NULL when it is not an integer."""
-    c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), F.trim(c)).try_cast("bigint")
-
-
-def is_decimal(c) -> Column:
-    return _col(c).rlike(DECIMAL_PATTERN)
-
-
-def first_integer(c) -> Column:
-    """First run of ASCII digits as a number; any sign is lost; NULL if none."""
-    return F.regexp_substr(_col(c), F.lit("[0-9]+")).try_cast("bigint")
-
-
-def cut_footnote(c) -> Column:
-    """Text before the first ``' ['`` (a spaced footnote)."""
-    return F.substring_index(_col(c), " [", 1)
-
-
-def strip_markers(c, markers=STANDINGS_TEAM_MARKERS) -> Column:
-    """Remove each literal marker everywhere, in order, without trimming."""
-    out = _col(c)
-    for marker in markers:
-        out = F.replace(out, F.lit(marker), F.lit(""))
-    return out
-
-
-def standings_team(c) -> Column:
-    """Team label of a standings grid: footnote cut, then listed markers removed."""
-    return strip_markers(cut_footnote(c))
-
-
-def score_sides(c) -> Column:
-    """The score text split once at the first en dash (array of one or two parts)."""
-    return F.split(_col(c), EN_DASH, 2)
