@@ -23,10 +23,14 @@ from leaguelake.session import fresh_dir
 GRAM = 8
 #: Runs that are cut from one piece of a line. In a piece, the way to a character is short.
 PIECE = 32
+#: Longer lines are cut into pieces even if every character is one byte, so that no list of runs gets large.
+LONGEST_WHOLE = 65_536
 SIMILARITY = 0.8
 #: A pair at SIMILARITY shares a bucket with probability 1 - (1 - 0.8**4)**8 = 98.5 %, one at 0.9 with 99.96 %.
 BANDS = 8
 ROWS = 4
+#: In a bucket of up to this many lines, comparing each with the first and last compares all pairs.
+COMPARED = 3
 #: Lines of a bucket that are compared with one line in one row.
 BLOCK = 256
 #: Components that a line is linked to in one round; further ones follow in the next.
@@ -44,6 +48,10 @@ def _starts(piece: Column) -> Column:
     return F.sequence(F.lit(1), F.greatest(F.length(piece) - (GRAM - 1), F.lit(1)))
 
 
+def _single_bytes(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
 def _grams(line: Column) -> Column:
     """Distinct hashes of the line's runs."""
     return F.array_distinct(F.flatten(F.transform(_pieces(line), lambda piece: F.transform(
@@ -61,12 +69,21 @@ def _corpus_lines(docs: DataFrame, text: str, key: str) -> DataFrame:
     return lines.filter(F.btrim("line", F.lit(SPACE_CHARS)) != "").withColumn("hash", F.xxhash64("line"))
 
 
+def _runs(distinct: DataFrame) -> DataFrame:
+    """(hash, h0): each line's hash with the hash of each of its runs. Where every character
+    is one byte, runs are cut from the bytes, which have the same hashes and need no pieces."""
+    whole = _single_bytes(F.col("line")) & (F.length("line") <= LONGEST_WHOLE)
+    pieces = distinct.select("hash", F.explode(F.when(whole, F.array("line")).otherwise(_pieces(F.col("line")))).alias("piece"))
+    pieces = pieces.withColumn("raw", F.when(_single_bytes(F.col("piece")), F.col("piece").cast("binary")))
+    run = F.when(F.col("raw").isNotNull(), F.xxhash64(F.substr("raw", "at", F.lit(GRAM)))).otherwise(
+        F.xxhash64(F.substr("piece", "at", F.lit(GRAM))))
+    return pieces.select("hash", "piece", "raw", F.explode(_starts(F.col("piece"))).alias("at")).select("hash", run.alias("h0"))
+
+
 def _bands(distinct: DataFrame) -> DataFrame:
     """(hash, bucket): each line's buckets. A run's hash is rehashed for each row of a
     band and XORed with a constant for each band, which orders the runs anew."""
-    pieces = distinct.select("hash", F.explode(_pieces(F.col("line"))).alias("piece"))
-    runs = pieces.select("hash", "piece", F.explode(_starts(F.col("piece"))).alias("at")).select(
-        "hash", F.xxhash64(F.substr("piece", "at", F.lit(GRAM))).alias("h0"))
+    runs = _runs(distinct)
     for row in range(1, ROWS):
         runs = runs.withColumn(f"h{row}", F.xxhash64(f"h{row - 1}"))
     turned = [(b, r, F.col(f"h{r}").bitwiseXOR(F.lit((b << 61) - (1 << 63)))) for b in range(BANDS) for r in range(ROWS)]
@@ -76,40 +93,53 @@ def _bands(distinct: DataFrame) -> DataFrame:
 
 
 def _similar(a: Column, b: Column) -> Column:
-    common = F.size(F.array_intersect(a, b))
+    """Whether the Jaccard similarity is SIMILARITY or more, with the common runs counted once.
+    They are whole numbers, so the margin only makes up for rounding. Use it outside of
+    lambdas, where Spark compiles it."""
     possible = F.least(F.size(a), F.size(b)) >= SIMILARITY * F.greatest(F.size(a), F.size(b))
-    return F.when(possible, common >= SIMILARITY * (F.size(a) + F.size(b) - common)).otherwise(F.lit(False))
+    enough = SIMILARITY / (1 + SIMILARITY) * (F.size(a) + F.size(b)) - 1e-6
+    return F.when(possible, F.size(F.array_intersect(a, b)) >= enough).otherwise(F.lit(False))
 
 
 def _links_to_ends(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links (a, b) from the lines of each bucket to its first and last line."""
-    pairs = buckets.select("hash", F.explode(F.array("first", "last")).alias("end")).filter("hash <> end").distinct()
+    ends = buckets.select("hash", F.explode(F.array("first", "last")).alias("end")).filter("hash <> end")
+    pairs = ends.select(F.greatest("hash", "end").alias("hash"), F.least("hash", "end").alias("end"))
+    # The rows are few and small but take long to compare, so they are spread over all partitions.
+    pairs = pairs.repartition(int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "hash", "end").distinct()
     both = pairs.join(texts, "hash").join(texts.toDF("end", "end_line"), "end")
-    similar = let(F.struct(_grams(F.col("line")).alias("a"), _grams(F.col("end_line")).alias("b")), lambda x: _similar(x["a"], x["b"]))
-    return both.filter(similar).select(F.col("hash").alias("a"), F.col("end").alias("b"))
+    # Exploding an array of one keeps the runs from being built anew wherever the filter mentions them.
+    runs = F.explode(F.array(F.struct(_grams(F.col("line")).alias("a"), _grams(F.col("end_line")).alias("b"))))
+    return both.select("hash", "end", runs.alias("runs")).filter(_similar(F.col("runs.a"), F.col("runs.b"))).select(
+        F.col("hash").alias("a"), F.col("end").alias("b"))
 
 
 def _links_between(buckets: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
     """For buckets whose lines are still in several components: verified links (a, b) from
-    each line to the components of smaller root in each block of the bucket. A line gets
-    MOST_LINKS of them at once; ``cut`` says that it has more."""
-    own = buckets.join(roots.withColumnRenamed("id", "hash"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))
+    each line outside the bucket's largest component to that one and to those of smaller
+    root. So every pair of components is compared, but no line of the largest one with all
+    others. A line gets up to
+    MOST_LINKS of them at once, one for each remainder of their hashes; ``cut`` says that
+    there are more of that remainder."""
+    own = buckets.filter(F.col("lines") > COMPARED).join(roots.withColumnRenamed("id", "hash"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     of = Window.partitionBy("bucket")
-    mixed = own.withColumn("low", F.min("root").over(of)).withColumn("high", F.max("root").over(of)).filter("low < high")
-    mixed = mixed.select("bucket", "hash", "root", "low", "lines").join(texts, "hash").withColumn("grams", _grams(F.col("line"))).drop("line")
+    sized = own.withColumn("size", F.count("*").over(Window.partitionBy("bucket", "root")))
+    mixed = sized.withColumn("largest", F.max(F.struct("size", "root")).over(of)).filter("largest.size < lines")
+    mixed = mixed.select("bucket", "hash", "root", F.col("largest.root").alias("largest"), "lines").join(texts, "hash").withColumn("grams", _grams(F.col("line"))).drop("line")
     blocks = mixed.groupBy("bucket", F.pmod(F.xxhash64("hash"), F.ceil(F.col("lines") / BLOCK)).alias("block")).agg(
         F.collect_list(F.struct("hash", "root", "grams")).alias("others"))
-    found = mixed.filter("root > low").join(blocks, "bucket").select("hash", F.array_distinct(F.transform(
-        F.filter("others", lambda x: (x["root"] < F.col("root")) & _similar(x["grams"], F.col("grams"))),
-        lambda x: x["root"])).alias("to"))
-    links = found.select(F.col("hash").alias("a"), F.explode(F.slice("to", 1, MOST_LINKS)).alias("b"), (F.size("to") > MOST_LINKS).alias("cut"))
-    return links.groupBy("a", "b").agg(F.max("cut").alias("cut"))
+    found = mixed.filter("root <> largest").join(blocks, "bucket").select("hash", "root", "largest", "grams", F.explode("others").alias("other")).filter(
+        ((F.col("other.root") < F.col("root")) | (F.col("other.root") == F.col("largest"))) & _similar(F.col("other.grams"), F.col("grams"))).select("hash", F.col("other.root").alias("to"))
+    return found.groupBy(F.col("hash").alias("a"), F.pmod(F.xxhash64("to"), F.lit(MOST_LINKS)).alias("slot")).agg(
+        F.min("to").alias("b"), (F.min("to") < F.max("to")).alias("cut")).drop("slot")
 
 
 def near_line_components(lines: DataFrame, folder: str) -> DataFrame:
     """(id, root) for the hashes of lines that are linked to others, roots left out.
 
-    Linking every line to the first and last of its buckets joins most of what belongs together.
+    The lines of a bucket are ordered by how many lines they meet in all their buckets. The last
+    is then most like the others, often the one that they were copied from, so linking every
+    line to the first and last of its buckets joins most of what belongs together.
     Only buckets that still hold several components are compared further, until no
     similar pair of a bucket is in two components. So no pair is missed, though few
     pairs of a large bucket are looked at. ``folder`` takes the lines that share buckets.
@@ -117,11 +147,14 @@ def near_line_components(lines: DataFrame, folder: str) -> DataFrame:
     spark = lines.sparkSession
     distinct = lines.groupBy("hash").agg(F.first("line").alias("line"))
     of = Window.partitionBy("bucket")
-    shared = _bands(distinct).select("hash", "bucket", F.min("hash").over(of).alias("first"), F.max("hash").over(of).alias("last"), F.count("*").over(of).alias("lines")).filter("lines > 1")
-    members = shared.groupBy("hash").agg(F.collect_list(F.struct("bucket", "first", "last", "lines")).alias("buckets"))
+    shared = _bands(distinct).withColumn("lines", F.count("*").over(of)).filter("lines > 1")
+    members = shared.groupBy("hash").agg(F.sum("lines").alias("met"), F.collect_list(F.struct("bucket", "lines")).alias("buckets"))
     members.join(distinct, "hash").write.parquet(f"{folder}/shared_buckets")
     stored = spark.read.parquet(f"{folder}/shared_buckets")
-    buckets, texts = stored.select("hash", F.inline("buckets")), stored.select("hash", "line")
+    order = F.struct("met", "hash")
+    buckets = stored.select("hash", "met", F.inline("buckets")).select(
+        "hash", "bucket", "lines", F.min(order).over(of)["hash"].alias("first"), F.max(order).over(of)["hash"].alias("last"))
+    texts = stored.select("hash", "line")
     roots = connected_components(_links_to_ends(buckets, texts))
     while True:
         more = _links_between(buckets, texts, roots).checkpoint()
