@@ -31,10 +31,10 @@ BANDS = 8
 ROWS = 4
 #: In a bucket of up to this many lines, comparing each with the first and last compares all pairs.
 COMPARED = 3
-#: Lines of a bucket that are compared with one line in one row.
-BLOCK = 256
-#: Components that a line is linked to in one round; further ones follow in the next.
-MOST_LINKS = 16
+#: Lines are similar if the runs that only one of them has are at most this share of the runs of both, added up.
+UNLIKE = (1 - SIMILARITY) / (1 + SIMILARITY)
+#: Makes up for rounding where numbers of runs are compared with shares of them.
+ROUNDING = 1e-6
 
 
 def _pieces(line: Column) -> Column:
@@ -114,24 +114,63 @@ def _links_to_ends(buckets: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("hash").alias("a"), F.col("end").alias("b"))
 
 
-def _links_between(buckets: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """For buckets whose lines are still in several components: verified links (a, b) from
-    each line outside the bucket's largest component to that one and to those of smaller
-    root. So every pair of components is compared, but no line of the largest one with all
-    others. A line gets up to
-    MOST_LINKS of them at once, one for each remainder of their hashes; ``cut`` says that
-    there are more of that remainder."""
+def _changes(buckets: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """(hub, hash, root, hub_root, runs, changed, n, excess) for buckets whose lines are still in
+    several components. The hub is the bucket's last line; ``changed`` are the ``n`` runs that either
+    it or the line has, but not both. A line is similar to its hub unless ``excess`` is positive."""
     own = buckets.filter(F.col("lines") > COMPARED).join(roots.withColumnRenamed("id", "hash"), "hash", "left").withColumn("root", F.coalesce("root", "hash"))
     of = Window.partitionBy("bucket")
-    sized = own.withColumn("size", F.count("*").over(Window.partitionBy("bucket", "root")))
-    mixed = sized.withColumn("largest", F.max(F.struct("size", "root")).over(of)).filter("largest.size < lines")
-    mixed = mixed.select("bucket", "hash", "root", F.col("largest.root").alias("largest"), "lines").join(texts, "hash").withColumn("grams", _grams(F.col("line"))).drop("line")
-    blocks = mixed.groupBy("bucket", F.pmod(F.xxhash64("hash"), F.ceil(F.col("lines") / BLOCK)).alias("block")).agg(
-        F.collect_list(F.struct("hash", "root", "grams")).alias("others"))
-    found = mixed.filter("root <> largest").join(blocks, "bucket").select("hash", "root", "largest", "grams", F.explode("others").alias("other")).filter(
-        ((F.col("other.root") < F.col("root")) | (F.col("other.root") == F.col("largest"))) & _similar(F.col("other.grams"), F.col("grams"))).select("hash", F.col("other.root").alias("to"))
-    return found.groupBy(F.col("hash").alias("a"), F.pmod(F.xxhash64("to"), F.lit(MOST_LINKS)).alias("slot")).agg(
-        F.min("to").alias("b"), (F.min("to") < F.max("to")).alias("cut")).drop("slot")
+    mixed = own.withColumn("low", F.min("root").over(of)).withColumn("high", F.max("root").over(of)).filter("low < high")
+    members = mixed.select(F.col("last").alias("hub"), "hash", "root").distinct().checkpoint()
+    lines = members.select("hash").distinct().join(texts, "hash").select("hash", _grams(F.col("line")).alias("own"))
+    hubs = members.filter("hub = hash").join(texts, "hash").select("hub", F.col("root").alias("hub_root"), _grams(F.col("line")).alias("hubs"))
+    changed = F.concat(F.array_except("own", "hubs"), F.array_except("hubs", "own"))
+    both = members.join(lines, "hash").join(hubs, "hub").select(
+        "hub", "hash", "root", "hub_root", F.size("own").alias("runs"), F.size("hubs").alias("hub_runs"), F.explode(F.array(changed)).alias("changed"))
+    sized = both.withColumn("n", F.size("changed"))
+    return sized.withColumn("excess", F.col("n") - UNLIKE * (F.col("runs") + F.col("hub_runs")) - 2 * ROUNDING).drop("hub_runs")
+
+
+def _shared_by_similar(side: str, other: str) -> Column:
+    """How many changed runs two lines of one hub share at least if they are similar."""
+    x, y = (lambda name, of=of: F.col(f"{of}.{name}") for of in (side, other))
+    return (x("n") + y("n") - UNLIKE * (x("runs") + y("runs"))) / 2 - ROUNDING
+
+
+def _candidates(changes: DataFrame) -> DataFrame:
+    """(hub, a, b): lines of one hub, in different components, that may be similar.
+
+    Of two similar lines, both are similar to the hub, or they share changed runs: without a
+    shared one they would be no closer to each other than to the hub. The more a line differs
+    from the hub, the more it has to share. So each line is looked up by its rarest changed
+    runs only, as many as it takes to hit a shared one, and a pair is dropped if too few runs
+    are left after the one that they meet in. No similar pair is lost.
+    """
+    each = changes.select("hub", "hash", "root", "runs", "n", "excess", F.explode("changed").alias("run"))
+    held = each.groupBy("hub", "run").agg(F.count("*").alias("held")).filter("held > 1")
+    line = Window.partitionBy("hub", "hash")
+    # Runs that no other line has come first. They are counted, but can't be met.
+    placed = each.join(held, ["hub", "run"]).withColumn(
+        "at", F.col("n") - F.count("*").over(line) + F.row_number().over(line.orderBy("held", "run")))
+    least = F.when(F.col("excess") > 0, F.col("excess") / (1 + UNLIKE)).otherwise((1 - UNLIKE) / 2 * F.col("n"))
+    rarest = placed.filter(F.col("at") <= F.col("n") - least + 1 + 4 * ROUNDING).drop("held").checkpoint()
+    x, y = rarest.filter("excess > 0").alias("x"), rarest.alias("y")
+    left = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) + 1
+    met = (F.col("x.hub") == F.col("y.hub")) & (F.col("x.run") == F.col("y.run")) & (F.col("x.root") != F.col("y.root"))
+    once = (F.col("y.excess") <= 0) | (F.col("x.hash") > F.col("y.hash"))
+    return x.join(y, met & once & (left >= _shared_by_similar("x", "y"))).select(
+        "x.hub", F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct()
+
+
+def _links_between(buckets: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """For buckets whose lines are still in several components: verified links (a, b) that
+    join all components with similar lines."""
+    changes = _changes(buckets, texts, roots).checkpoint()
+    to_hub = changes.filter("excess <= 0 AND root <> hub_root").select(F.col("hash").alias("a"), F.col("hub").alias("b"))
+    pairs = _candidates(changes).alias("p").join(changes.alias("x"), (F.col("p.hub") == F.col("x.hub")) & (F.col("p.a") == F.col("x.hash"))).join(
+        changes.alias("y"), (F.col("p.hub") == F.col("y.hub")) & (F.col("p.b") == F.col("y.hash")))
+    shared = F.size(F.array_intersect("x.changed", "y.changed"))
+    return to_hub.union(pairs.filter(shared >= _shared_by_similar("x", "y")).select("p.a", "p.b"))
 
 
 def near_line_components(lines: DataFrame, folder: str) -> DataFrame:
@@ -140,9 +179,9 @@ def near_line_components(lines: DataFrame, folder: str) -> DataFrame:
     The lines of a bucket are ordered by how many lines they meet in all their buckets. The last
     is then most like the others, often the one that they were copied from, so linking every
     line to the first and last of its buckets joins most of what belongs together.
-    Only buckets that still hold several components are compared further, until no
-    similar pair of a bucket is in two components. So no pair is missed, though few
-    pairs of a large bucket are looked at. ``folder`` takes the lines that share buckets.
+    Only buckets that still hold several components are compared further, by how their lines
+    differ from the last one. So no similar pair of a bucket stays in two components, though
+    few pairs of a large bucket are looked at. ``folder`` takes the lines that share buckets.
     """
     spark = lines.sparkSession
     distinct = lines.groupBy("hash").agg(F.first("line").alias("line"))
@@ -156,13 +195,8 @@ def near_line_components(lines: DataFrame, folder: str) -> DataFrame:
         "hash", "bucket", "lines", F.min(order).over(of)["hash"].alias("first"), F.max(order).over(of)["hash"].alias("last"))
     texts = stored.select("hash", "line")
     roots = connected_components(_links_to_ends(buckets, texts))
-    while True:
-        more = _links_between(buckets, texts, roots).checkpoint()
-        if more.isEmpty():
-            return roots
-        roots = connected_components(roots.toDF("a", "b").union(more.select("a", "b")))
-        if more.filter("cut").isEmpty():
-            return roots
+    more = _links_between(buckets, texts, roots).checkpoint()
+    return roots if more.isEmpty() else connected_components(roots.toDF("a", "b").union(more))
 
 
 def first_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
