@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Up to this many links, a round is one small task and needs no shuffle.
+#: Up to this many links, a round is one small task: the least neighbours are broadcast, as Spark may shuffle for other joins.
 ONE_TASK_LINKS = 200_000
 
 
@@ -27,10 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         if sign == seen:
             return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
         seen = sign
-        if sign["n"] <= ONE_TASK_LINKS:
+        small = sign["n"] <= ONE_TASK_LINKS
+        if small:
             links = links.coalesce(1)
         lowest = links.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("low"))
-        large = links.join(lowest, links["b"] == lowest["of"], "left").select("a", F.coalesce("low", "b").alias("b")).distinct()
+        large = links.join(F.broadcast(lowest) if small else lowest, links["b"] == lowest["of"], "left").select("a", F.coalesce("low", "b").alias("b")).distinct()
         lowest = large.groupBy(F.col("a").alias("of")).agg(F.min("b").alias("low"))
-        small = large.join(lowest, large["a"] == lowest["of"]).select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
-        links = small.filter("a > b").distinct().checkpoint()
+        handed = large.join(F.broadcast(lowest) if small else lowest, large["a"] == lowest["of"]).select(
+            F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        links = handed.filter("a > b").distinct().checkpoint()

@@ -22,15 +22,21 @@ from leaguelake.session import fresh_dir
 
 GRAM = 8
 #: Runs that are cut from one piece of a line. In a piece, the way to a character is short.
-PIECE = 32
+PIECE = 16
 #: Longer lines are cut into pieces even if every character is one byte, so that no list of runs gets large.
 LONGEST_WHOLE = 65_536
 SIMILARITY = 0.8
-#: A pair at SIMILARITY shares a bucket with probability 1 - (1 - 0.8**4)**8 = 98.5 %, one at 0.9 with 99.96 %.
-BANDS = 8
-ROWS = 4
-#: In a bucket of up to this many lines, comparing each with the first and last compares all pairs.
-COMPARED = 3
+#: Runs that are hashed in one row, so that a line's least values are touched once for all of them.
+TOGETHER = 4
+#: Values in a signature. They fill a square of 4 by 4, and its rows, its columns and two sets of diagonals are the
+#: bands, so every value serves four of them and two bands have one value in common at most.
+#: In trials a pair at SIMILARITY shared a bucket in 99 % of cases, one at 0.9 in 99.9 %.
+VALUES = 16
+DIAGONALS = [(0, 1, 2, 3), (0, 2, 3, 1)]
+BANDS = [[4 * k + n for n in range(4)] for k in range(4)] + [[4 * n + k for n in range(4)] for k in range(4)] + [
+    [4 * n + (k ^ turn[n]) for n in range(4)] for turn in DIAGONALS for k in range(4)]
+#: In a bucket of up to this many lines, comparing each with the last compares all pairs.
+COMPARED = 2
 #: Lines are similar if the runs that only one of them has are at most this share of the runs of both, added up.
 UNLIKE = (1 - SIMILARITY) / (1 + SIMILARITY)
 #: Makes up for rounding where numbers of runs are compared with shares of them.
@@ -69,27 +75,31 @@ def _corpus_lines(docs: DataFrame, text: str, key: str) -> DataFrame:
     return lines.filter(F.btrim("line", F.lit(SPACE_CHARS)) != "").withColumn("hash", F.xxhash64("line"))
 
 
-def _runs(distinct: DataFrame) -> DataFrame:
-    """(hash, h0): each line's hash with the hash of each of its runs. Where every character
-    is one byte, runs are cut from the bytes, which have the same hashes and need no pieces."""
+def _runs(distinct: DataFrame, together: int = 1) -> DataFrame:
+    """(hash, h0, h1, ...): each line's hash with the hashes of its runs, ``together`` in a row. A row
+    that the line's runs don't fill repeats the last one. Where every character is one byte, runs
+    are cut from the bytes, which have the same hashes and need no pieces."""
     whole = _single_bytes(F.col("line")) & (F.length("line") <= LONGEST_WHOLE)
     pieces = distinct.select("hash", F.explode(F.when(whole, F.array("line")).otherwise(_pieces(F.col("line")))).alias("piece"))
     pieces = pieces.withColumn("raw", F.when(_single_bytes(F.col("piece")), F.col("piece").cast("binary")))
-    run = F.when(F.col("raw").isNotNull(), F.xxhash64(F.substr("raw", "at", F.lit(GRAM)))).otherwise(
-        F.xxhash64(F.substr("piece", "at", F.lit(GRAM))))
-    return pieces.select("hash", "piece", "raw", F.explode(_starts(F.col("piece"))).alias("at")).select("hash", run.alias("h0"))
+    pieces = pieces.withColumn("last", F.greatest(F.length("piece") - (GRAM - 1), F.lit(1)))
+    rows = pieces.select("*", F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(together))).alias("at"))
+
+    def run(k: int) -> Column:
+        at = F.least(F.col("at") + k, F.col("last")) if k else F.col("at")
+        return F.when(F.col("raw").isNotNull(), F.xxhash64(F.substr("raw", at, F.lit(GRAM)))).otherwise(
+            F.xxhash64(F.substr("piece", at, F.lit(GRAM))))
+
+    return rows.select("hash", *[run(k).alias(f"h{k}") for k in range(together)])
 
 
 def _bands(distinct: DataFrame) -> DataFrame:
-    """(hash, bucket): each line's buckets. A run's hash is rehashed for each row of a
-    band and XORed with a constant for each band, which orders the runs anew."""
-    runs = _runs(distinct)
-    for row in range(1, ROWS):
-        runs = runs.withColumn(f"h{row}", F.xxhash64(f"h{row - 1}"))
-    turned = [(b, r, F.col(f"h{r}").bitwiseXOR(F.lit((b << 61) - (1 << 63)))) for b in range(BANDS) for r in range(ROWS)]
-    signed = runs.groupBy("hash").agg(*[F.min(h).alias(f"m{b}_{r}") for b, r, h in turned])
+    """(hash, bucket): each line's buckets. For each value of the signature, the hashes of the
+    runs are XORed with a constant, which orders the runs anew, and the least is taken."""
+    least = [F.least(*[F.col(f"h{k}").bitwiseXOR(F.lit((n << 60) - (1 << 63))) for k in range(TOGETHER)]) for n in range(VALUES)]
+    signed = _runs(distinct, TOGETHER).groupBy("hash").agg(*[F.min(x).alias(f"m{n}") for n, x in enumerate(least)])
     return signed.select("hash", F.explode(F.array(*[
-        F.xxhash64(F.lit(b), *[F.col(f"m{b}_{r}") for r in range(ROWS)]) for b in range(BANDS)])).alias("bucket"))
+        F.xxhash64(F.lit(b), *[F.col(f"m{n}") for n in band]) for b, band in enumerate(BANDS)])).alias("bucket"))
 
 
 def _similar(a: Column, b: Column) -> Column:
@@ -102,8 +112,8 @@ def _similar(a: Column, b: Column) -> Column:
 
 
 def _links_to_ends(buckets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Verified links (a, b) from the lines of each bucket to its first and last line."""
-    ends = buckets.select("hash", F.explode(F.array("first", "last")).alias("end")).filter("hash <> end")
+    """Verified links (a, b) from the lines of each bucket to its last line."""
+    ends = buckets.select("hash", F.col("last").alias("end")).filter("hash <> end")
     pairs = ends.select(F.greatest("hash", "end").alias("hash"), F.least("hash", "end").alias("end"))
     # The rows are few and small but take long to compare, so they are spread over all partitions.
     pairs = pairs.repartition(int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "hash", "end").distinct()
@@ -178,7 +188,7 @@ def near_line_components(lines: DataFrame, folder: str) -> DataFrame:
 
     The lines of a bucket are ordered by how many lines they meet in all their buckets. The last
     is then most like the others, often the one that they were copied from, so linking every
-    line to the first and last of its buckets joins most of what belongs together.
+    line to the last of its buckets joins most of what belongs together.
     Only buckets that still hold several components are compared further, by how their lines
     differ from the last one. So no similar pair of a bucket stays in two components, though
     few pairs of a large bucket are looked at. ``folder`` takes the lines that share buckets.
@@ -192,7 +202,7 @@ def near_line_components(lines: DataFrame, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{folder}/shared_buckets")
     order = F.struct("met", "hash")
     buckets = stored.select("hash", "met", F.inline("buckets")).select(
-        "hash", "bucket", "lines", F.min(order).over(of)["hash"].alias("first"), F.max(order).over(of)["hash"].alias("last"))
+        "hash", "bucket", "lines", F.max(order).over(of)["hash"].alias("last"))
     texts = stored.select("hash", "line")
     roots = connected_components(_links_to_ends(buckets, texts))
     more = _links_between(buckets, texts, roots).checkpoint()
